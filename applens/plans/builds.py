@@ -38,7 +38,7 @@ def applicant_raw_table_build(spark: SparkSession, source_dir: str, output_dir:
     Fails, naming the columns, when a non-key column occurs in two tables.
     """
     raw = applicant_rows(read_source_tables(spark, source_dir))
-    path = write_output(raw, output_dir or output_root(spark, "applicant_raw_table_build"))
+    path = write_output(raw, output_dir or output_root(spark, "applicant_raw_table_build", source_dir))
     return with_measure_array(spark.read.parquet(path))
 
 
@@ -69,7 +69,7 @@ def applicant_clean_table_build(spark: SparkSession, source_dir: str, output_dir
     Logs the raw, kept and rejected row counts and returns the clean rows.
     """
     raw = applicant_rows(read_source_tables(spark, source_dir))
-    version = validate_and_write(raw, output_dir or output_root(spark, "applicant_clean_table_build"))
+    version = validate_and_write(raw, output_dir or output_root(spark, "applicant_clean_table_build", source_dir))
     counts = spark.read.parquet(version).groupBy(VALIDATION).count().collect()
     by_part = {r[VALIDATION]: r["count"] for r in counts}
     kept, rejected = by_part.get("clean", 0), by_part.get("quarantine", 0)
@@ -79,7 +79,7 @@ def applicant_clean_table_build(spark: SparkSession, source_dir: str, output_dir
 
 def exact_duplicate_removal(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each source table without exact repeated rows; report rows written."""
-    root = output_dir or output_root(spark, "exact_duplicate_removal")
+    root = output_dir or output_root(spark, "exact_duplicate_removal", source_dir)
     frames = read_source_tables(spark, source_dir)
     results = []
     for t in TABLES:
@@ -104,7 +104,7 @@ def roundtrip_mismatches(read: DataFrame, delivered: DataFrame) -> DataFrame:
 def csv_source_roundtrip(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every source table as header CSV into a new folder, read it back by
     header name, and count read rows that do not match a delivered row."""
-    root = f"{output_dir or output_root(spark, 'csv_source_roundtrip')}/run-{uuid.uuid4().hex}"
+    root = f"{output_dir or output_root(spark, 'csv_source_roundtrip', source_dir)}/run-{uuid.uuid4().hex}"
     frames = read_source_tables(spark, source_dir)
     results = []
     for t in TABLES:
@@ -145,7 +145,7 @@ def applicant_reports_run(spark: SparkSession, source_dir: str, output_dir: str
     own columns from that table (clean rows are a pushed-down filter on it).
     Returns every report value as ``(report, item, value)`` text rows.
     """
-    root = output_dir or output_root(spark, "applicant_reports_run")
+    root = output_dir or output_root(spark, "applicant_reports_run", source_dir)
     raw_path = write_output(applicant_rows(read_source_tables(spark, source_dir)), f"{root}/raw")
     raw = spark.read.parquet(raw_path)
     clean = keep_passing(raw)

@@ -230,7 +230,7 @@ def partner_outcome_report(spark: SparkSession, source_dir: str, output_dir: str
     register_views(raw, clean)
     target = write_output(
         partner_outcome_counts_of(clean).coalesce(1),
-        output_dir or output_root(spark, "partner_outcome_report"),
+        output_dir or output_root(spark, "partner_outcome_report", source_dir),
     )
     return spark.read.parquet(target)
 

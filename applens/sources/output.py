@@ -13,6 +13,7 @@ none gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 import tempfile
 import uuid
@@ -47,9 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
     return root
 
 
-def output_root(spark: SparkSession, job: str) -> str:
-    """Default output folder of a job under the shared folder."""
-    return os.path.join(shared_dir(spark), "applens", job)
+def output_root(spark: SparkSession, job: str, source_dir: str | None = None) -> str:
+    """Default output folder of a job under the shared folder.
+
+    Outputs and kept state of different deliveries never mix: the folder
+    carries a digest of the source folder's absolute path.
+    """
+    root = os.path.join(shared_dir(spark), "applens", job)
+    if source_dir is None:
+        return root
+    digest = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:16]
+    return os.path.join(root, f"source-{digest}")
 
 
 def _new_version() -> str:
