@@ -22,12 +22,23 @@ NUMBER_PATTERN = r"(?U)^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*$"
 _INFINITY = float("inf")
 
 
+def parse_decimal(value: Column | str) -> Column:
+    """The decimal text of ``value`` as a double: null when not a number,
+    but still infinite when the number overflows (see :func:`finite`)."""
+    text = F.col(value) if isinstance(value, str) else value
+    return F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double")
+
+
+def finite(value: Column | str) -> Column:
+    """``value`` unless it is infinite (or NaN), else null."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(F.abs(v) < F.lit(_INFINITY), v)
+
+
 def number(value: Column | str) -> Column:
     """Return ``value`` read as a finite double, or null.
 
     ``'1.0'`` gives 1.0, ``' 7'`` gives 7.0, ``'1e3'`` gives 1000.0, while
     ``'1,5'``, ``'0x1A'``, ``'NaN'`` and ``'1e400'`` give null.
     """
-    text = F.col(value) if isinstance(value, str) else value
-    parsed = F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double")
-    return F.when(F.abs(parsed) < F.lit(_INFINITY), parsed)
+    return finite(parse_decimal(value))

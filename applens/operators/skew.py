@@ -35,33 +35,42 @@ def find_hot_keys(
     sides: list[DataFrame],
     key: str,
     *,
-    fraction: float = 0.05,
+    sample_rows: int = 2_000_000,
+    max_fraction: float = 0.05,
     min_share: float = 0.01,
     parallelism: int | None = None,
     seed: int = 7,
 ) -> list[HotKey]:
     """Keys holding at least ``min_share`` of some side, from a sample.
 
-    ``parallelism`` (default: ``spark.sql.shuffle.partitions``) sets how many
-    buckets a key gets: enough that it is no larger than an average task.
+    Each side is sampled at a rate giving about ``sample_rows`` rows (at most
+    ``max_fraction``), so the cost of detection does not grow with the data;
+    a key with ``min_share`` of a side still shows up in thousands of sampled
+    rows. ``parallelism`` (default: ``spark.sql.shuffle.partitions``) sets how
+    many buckets a key gets: enough that each is no larger than an average
+    task.
     """
     spark = sides[0].sparkSession
     if parallelism is None:
         parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = reduce(DataFrame.unionByName, [df.select(F.lit(i).alias("side")) for i, df in enumerate(sides)])
+    sizes = {r["side"]: r["count"] for r in tagged.groupBy("side").count().collect()}
+    if not sizes:
+        return []
+    fractions = {i: min(max_fraction, sample_rows / n) for i, n in sizes.items()}
     sampled = reduce(
         DataFrame.unionByName,
         [
             df.select(F.col(key).alias("k"))
-            .sample(fraction=fraction, seed=seed)
+            .sample(fraction=fractions[i], seed=seed)
             .withColumn("side", F.lit(i))
             for i, df in enumerate(sides)
+            if i in fractions
         ],
     )
-    totals = {r["side"]: r["count"] for r in sampled.groupBy("side").count().collect()}
-    if not totals:
-        return []
+    # Expected sampled rows of a key holding min_share of its side.
     floor_by_side = F.create_map(
-        *[x for side, n in totals.items() for x in (F.lit(side), F.lit(max(2.0, min_share * n)))]
+        *[x for i, n in sizes.items() for x in (F.lit(i), F.lit(max(2.0, min_share * n * fractions[i])))]
     )
     heavy = (
         sampled.groupBy("side", "k")
@@ -71,7 +80,7 @@ def find_hot_keys(
     )
     best: dict[str, tuple[float, int]] = {}
     for row in heavy:
-        share = row["n"] / totals[row["side"]]
+        share = row["n"] / (sizes[row["side"]] * fractions[row["side"]])
         if row["k"] not in best or share > best[row["k"]][0]:
             best[row["k"]] = (share, row["side"])
     return [

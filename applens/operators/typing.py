@@ -5,27 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applens.functions.number import number
+from applens.functions.number import finite, parse_decimal
 from applens.schema import CATEGORY, KEY, LOAD_TS, TABLE_MEASURES
 
 
 def coerce_numeric(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """Replace each of ``columns`` by its value read as a finite double (or null).
 
-    All conversions happen in one ``select``, so Catalyst keeps them in a
-    single projection and prunes the ones a later step does not use.
+    Two projections: the first parses each text once, the second nulls
+    overflowing values. Catalyst keeps them apart (it does not inline the
+    regular expression twice) and prunes the columns a later step does not use.
     """
     wanted = set(columns)
-    return df.select(
-        [number(F.col(c)).alias(c) if c in wanted else F.col(c) for c in df.columns]
-    )
+    parsed = df.select([parse_decimal(c).alias(c) if c in wanted else F.col(c) for c in df.columns])
+    return parsed.select([finite(c).alias(c) if c in wanted else F.col(c) for c in df.columns])
 
 
 def typed_table(df: DataFrame, table: str) -> DataFrame:
     """A source table bound by name: key, measures as numbers, category, load time."""
-    cols = [F.col(KEY)]
-    cols += [number(F.col(m)).alias(m) for m in TABLE_MEASURES[table]]
-    if CATEGORY in df.columns:
-        cols.append(F.col(CATEGORY))
-    cols.append(F.col(LOAD_TS[table]))
-    return df.select(cols)
+    measures = list(TABLE_MEASURES[table])
+    rest = ([CATEGORY] if CATEGORY in df.columns else []) + [LOAD_TS[table]]
+    parsed = df.select(F.col(KEY), *[parse_decimal(m).alias(m) for m in measures], *[F.col(c) for c in rest])
+    return parsed.select(F.col(KEY), *[finite(m).alias(m) for m in measures], *[F.col(c) for c in rest])

@@ -78,7 +78,7 @@ def test_hot_keys_are_found_and_bounded(spark):
     hot = "00000000000"
     big = spark.createDataFrame([(hot,)] * 3000 + [(f"{i:011d}",) for i in range(1, 7001)], f"{KEY} string")
     small = spark.createDataFrame([(f"{i:011d}",) for i in range(0, 7001)], f"{KEY} string")
-    found = find_hot_keys([big, small], KEY, fraction=0.2, min_share=0.01, parallelism=8)
+    found = find_hot_keys([big, small], KEY, sample_rows=2000, min_share=0.01, parallelism=8)
     assert [(h.key, h.side) for h in found] == [(hot, 0)]
     assert found[0].buckets >= 2
 
