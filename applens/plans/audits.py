@@ -322,3 +322,62 @@ def key_presence_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = key_table_counts(read_source_tables(spark, source_dir))
     pattern = F.concat(*[F.when(F.col(c) > 0, F.lit("1")).otherwise(F.lit("0")) for c in _IN])
     return counts.groupBy(pattern.alias("pattern")).agg(F.count(F.lit(1)).alias("keys"))
+
+
+# Added audits ----------------------------------------------------------------------
+
+
+def quarantine_rule_sets_of(raw: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
+    """Rejected raw rows per combination of broken rules (names in rule order)."""
+    from applens.operators.rules import broken_rules
+
+    broken = raw.select(broken_rules(rules).alias("broken_rules")).where(F.size("broken_rules") > 0)
+    return broken.groupBy("broken_rules").agg(F.count(F.lit(1)).alias("rows")).select(
+        "broken_rules", F.size("broken_rules").alias("rules_broken"), "rows"
+    )
+
+
+def quarantine_rule_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which cleaning rules fail together: rejected raw rows per set of broken rules."""
+    return quarantine_rule_sets_of(raw_rows(spark, source_dir))
+
+
+def repaired_key(key: Column) -> Column:
+    """A key trimmed of white space and left-padded with zeros to eleven digits;
+    null unless the trimmed text is one to eleven ASCII digits."""
+    trimmed = F.regexp_replace(key, r"(?U)^\s+|\s+$", "")
+    return F.when(trimmed.rlike(r"^[0-9]{1,11}$"), F.lpad(trimmed, 11, "0"))
+
+
+def key_repair_candidates_of(frames: dict[str, DataFrame]) -> DataFrame:
+    """Per side table: malformed keys, and those whose repaired form is a basic key.
+
+    A key is malformed when it is not eleven ASCII digits. Repair trims white
+    space and restores leading zeros; it is a candidate only when the result
+    occurs exactly in the basic table. One row per side table: distinct
+    malformed keys, repairable keys and the rows those keys hold.
+    """
+    basic_keys = frames[BASIC].select(F.col(KEY).alias("_repaired")).distinct()
+    parts = []
+    for t in TABLES[1:]:
+        bad = (
+            frames[t]
+            .where(~key_is_well_formed(F.col(KEY)))
+            .groupBy(KEY)
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_repaired", repaired_key(F.col(KEY)))
+        )
+        matched = bad.join(basic_keys.withColumn("_found", F.lit(True)), "_repaired", "left")
+        parts.append(
+            matched.agg(
+                F.count(F.lit(1)).alias("malformed_keys"),
+                F.count_if(F.col("_found").isNotNull()).alias("repairable_keys"),
+                F.coalesce(F.sum(F.when(F.col("_found").isNotNull(), F.col("_rows"))), F.lit(0)).cast("long").alias("repairable_rows"),
+            ).select(F.lit(t).alias("table_name"), "*")
+        )
+    return _union_all(parts)
+
+
+def key_repair_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Side-table keys that miss the join only through white space or lost zeros."""
+    return key_repair_candidates_of(read_source_tables(spark, source_dir))
