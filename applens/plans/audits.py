@@ -18,6 +18,7 @@ from applens.functions.number import number
 from applens.functions.time import utc_date
 from applens.operators.aggregates import unpivot_row
 from applens.operators.join import column_clash_frame
+from applens.operators.typing import coerce_numeric
 from applens.operators.rules import DEFAULT_RULES, Rule, filter_in_domain, filter_positive, filter_range, passes_all, rules_broken_count
 from applens.plans.applicants import clean_rows_of, raw_rows, with_measure_array
 from applens.schema import (
@@ -193,29 +194,24 @@ def regional_share_sum_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def value_quality_of(df: DataFrame, table: str) -> DataFrame:
     """Per measure of one table: rows, nulls, unparseable, negative and zero values."""
     measures = [m for m in TABLE_MEASURES[table] if m in df.columns]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, m in enumerate(measures):
-        text, value = F.col(m), number(m)
-        aggs += [
-            F.count_if(text.isNull()).alias(f"null{i}"),
-            F.count_if(text.isNotNull() & value.isNull()).alias(f"bad{i}"),
-            F.count_if(F.coalesce(value < 0, F.lit(False))).alias(f"neg{i}"),
-            F.count_if(F.coalesce(value == 0, F.lit(False))).alias(f"zero{i}"),
-        ]
-    wide = df.agg(*aggs)
-    index = {m: i for i, m in enumerate(measures)}
-    out = unpivot_row(
-        wide,
-        measures,
-        {
-            "rows": lambda m: F.col("_rows"),
-            "nulls": lambda m: F.col(f"null{index[m]}"),
-            "unparseable": lambda m: F.col(f"bad{index[m]}"),
-            "negatives": lambda m: F.col(f"neg{index[m]}"),
-            "zeros": lambda m: F.col(f"zero{index[m]}"),
-        },
+    typed = coerce_numeric(df.select(*[F.col(m).alias(f"_t_{m}") for m in measures], *measures), measures)
+    pairs = F.array(
+        *[F.struct(F.lit(m).alias("column_name"), F.col(f"_t_{m}").alias("text"), F.col(m).alias("value")) for m in measures]
+    )
+    text, value = F.col("text"), F.col("value")
+    found = typed.select(F.inline(pairs)).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(text.isNull()).alias("nulls"),
+        F.count_if(text.isNotNull() & value.isNull()).alias("unparseable"),
+        F.count_if(F.coalesce(value < 0, F.lit(False))).alias("negatives"),
+        F.count_if(F.coalesce(value == 0, F.lit(False))).alias("zeros"),
+    )
+    grid = df.sparkSession.createDataFrame([(m,) for m in measures], "column_name string")
+    return grid.join(F.broadcast(found), "column_name", "left").select(
+        F.lit(table).alias("table_name"),
+        "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "unparseable", "negatives", "zeros")],
     )
-    return out.select(F.lit(table).alias("table_name"), "*")
 
 
 def source_value_quality(spark: SparkSession, source_dir: str) -> DataFrame:

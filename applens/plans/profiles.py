@@ -1,8 +1,9 @@
 """Per-measure profiles of the applicant rows.
 
-Single-pass profiles run one wide aggregation (every statistic of every
-measure in one ``agg``) and turn its one row into one row per measure, so the
-five-way join is computed once however many measures are described.
+Single-pass profiles turn each row into one row per measure and aggregate by
+measure name: the five-way join runs once however many measures are
+described, and the aggregation stays inside whole-stage code generation
+(one wide aggregate of hundreds of statistics would not).
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applens.operators.aggregates import unpivot_row
 from applens.operators.stats import exact_quantiles, iterative_trim, long_values, pairwise_correlations
 from applens.plans.applicants import clean_rows, raw_rows
 from applens.schema import MEASURES, TARGET
@@ -18,10 +18,38 @@ from applens.schema import MEASURES, TARGET
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def measures_long(df: DataFrame, measures: tuple[str, ...] = MEASURES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (input row, measure): ``column_name``, ``v`` (null kept) and ``keep`` columns.
+
+    Grouping this by ``column_name`` keeps a whole profile in one
+    code-generated hash aggregation whatever the number of measures.
+    """
+    pairs = F.array(*[F.struct(F.lit(m).alias("column_name"), F.col(m).cast("double").alias("v")) for m in measures])
+    return df.select(*keep, F.inline(pairs))
+
+
+def _every_measure(found: DataFrame, measures: tuple[str, ...], by: tuple = ()) -> DataFrame:
+    """``found`` with a row for every measure (and every ``by`` value), even absent ones.
+
+    The grid has one row per measure name (times the ``by`` values): its size
+    is fixed by the schema, so it is broadcast.
+    """
+    spark = found.sparkSession
+    if by:
+        name, values = by
+        rows = [(m, v) for m in measures for v in values]
+        grid = spark.createDataFrame(rows, f"column_name string, {name} double")
+        keys = ["column_name", name]
+    else:
+        grid = spark.createDataFrame([(m,) for m in measures], "column_name string")
+        keys = ["column_name"]
+    return grid.join(F.broadcast(found), keys, "left")
+
+
 def column_means_of(df: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """One row per measure: ``column_name`` and the mean of its non-null values."""
-    wide = df.agg(*[F.avg(F.col(m)).alias(m) for m in measures])
-    return unpivot_row(wide, measures, {"mean": F.col})
+    found = measures_long(df, measures).groupBy("column_name").agg(F.avg("v").alias("mean"))
+    return _every_measure(found, measures).select("column_name", "mean")
 
 
 def raw_column_means_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,31 +64,24 @@ def clean_column_means(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def summary_stats_of(df: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Count, nulls, mean, sample deviation, least and greatest value per measure."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, m in enumerate(measures):
-        c = F.col(m)
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.avg(c).alias(f"mean{i}"),
-            F.stddev_samp(c).alias(f"sd{i}"),
-            F.min(c).alias(f"min{i}"),
-            F.max(c).alias(f"max{i}"),
-        ]
-    wide = df.agg(*aggs)
-    index = {m: i for i, m in enumerate(measures)}
-    out = unpivot_row(
-        wide,
-        measures,
-        {
-            "n": lambda m: F.col(f"n{index[m]}"),
-            "nulls": lambda m: F.col("_rows") - F.col(f"n{index[m]}"),
-            "mean": lambda m: F.col(f"mean{index[m]}"),
-            "stddev": lambda m: F.col(f"sd{index[m]}"),
-            "min_value": lambda m: F.col(f"min{index[m]}"),
-            "max_value": lambda m: F.col(f"max{index[m]}"),
-        },
+    found = measures_long(df, measures).groupBy("column_name").agg(
+        F.count("v").alias("n"),
+        (F.count(F.lit(1)) - F.count("v")).alias("nulls"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("stddev"),
+        F.min("v").alias("min_value"),
+        F.max("v").alias("max_value"),
+    )
+    out = _every_measure(found, measures)
+    return out.select(
+        "column_name",
+        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        F.coalesce(F.col("nulls"), F.lit(0)).alias("nulls"),
+        "mean",
+        F.when((F.col("n") >= 2) & ~F.isnan("stddev"), F.col("stddev")).alias("stddev"),
+        "min_value",
+        "max_value",
     )
-    return out.withColumn("stddev", F.when((F.col("n") >= 2) & ~F.isnan("stddev"), F.col("stddev")))
 
 
 def measure_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,8 +90,8 @@ def measure_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _counts(df: DataFrame, measures: tuple[str, ...]) -> DataFrame:
-    wide = df.agg(*[F.count(F.col(m)).alias(m) for m in measures])
-    return unpivot_row(wide, measures, {"n": F.col})
+    found = measures_long(df, measures).groupBy("column_name").agg(F.count("v").alias("n"))
+    return _every_measure(found, measures).select("column_name", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
 
 
 def quantiles_of(df: DataFrame, measures: tuple[str, ...] = MEASURES, probabilities=QUARTILES) -> DataFrame:
@@ -91,26 +112,20 @@ def measure_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_quantiles_of(df: DataFrame, measures: tuple[str, ...] = MEASURES, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles (rank error at most n / ``accuracy``) and exact counts.
 
-    One aggregation of mergeable quantile sketches: constant memory per
-    measure, whatever the row count.
+    Mergeable quantile sketches per measure: constant memory per measure,
+    whatever the row count.
     """
-    aggs = []
-    for i, m in enumerate(measures):
-        aggs += [
-            F.count(F.col(m)).alias(f"n{i}"),
-            F.percentile_approx(F.col(m), list(QUARTILES), accuracy).alias(f"q{i}"),
-        ]
-    wide = df.agg(*aggs)
-    index = {m: i for i, m in enumerate(measures)}
-    return unpivot_row(
-        wide,
-        measures,
-        {
-            "n": lambda m: F.col(f"n{index[m]}"),
-            "p25": lambda m: F.col(f"q{index[m]}")[0],
-            "p50": lambda m: F.col(f"q{index[m]}")[1],
-            "p75": lambda m: F.col(f"q{index[m]}")[2],
-        },
+    found = measures_long(df, measures).groupBy("column_name").agg(
+        F.count("v").alias("n"),
+        F.percentile_approx("v", list(QUARTILES), accuracy).alias("q"),
+    )
+    out = _every_measure(found, measures)
+    return out.select(
+        "column_name",
+        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        F.col("q")[0].alias("p25"),
+        F.col("q")[1].alias("p50"),
+        F.col("q")[2].alias("p75"),
     )
 
 
@@ -122,37 +137,34 @@ def approx_measure_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def outlier_counts_of(df: DataFrame, measures: tuple[str, ...] = MEASURES, k: float = 3.0) -> DataFrame:
     """Values more than ``k`` sample deviations from the mean, per measure.
 
-    Two passes: the first finds each measure's mean and deviation (one small
-    row brought to the driver), the second counts values beyond them.
+    Two passes: the first finds each measure's count, mean and deviation (66
+    small rows brought to the driver), the second counts values beyond them.
     """
-    stats = df.agg(
-        *[x for i, m in enumerate(measures) for x in (F.avg(F.col(m)).alias(f"m{i}"), F.stddev_samp(F.col(m)).alias(f"s{i}"))]
-    ).first()
-    aggs = []
-    for i, m in enumerate(measures):
-        mean, sd = stats[f"m{i}"], stats[f"s{i}"]
-        aggs.append(F.count(F.col(m)).alias(f"n{i}"))
-        if mean is None or sd is None or sd != sd:
-            aggs.append(F.lit(0).cast("long").alias(f"o{i}"))
-        else:
-            aggs.append(F.count_if(F.coalesce(F.abs(F.col(m) - F.lit(mean)) > F.lit(k * sd), F.lit(False))).alias(f"o{i}"))
-    wide = df.agg(*aggs)
-    index = {m: i for i, m in enumerate(measures)}
-
-    def lit_or_null(v):
-        return F.lit(v).cast("double") if v is not None and v == v else F.lit(None).cast("double")
-
-    out = unpivot_row(
-        wide,
-        measures,
-        {
-            "n": lambda m: F.col(f"n{index[m]}"),
-            "mean": lambda m: lit_or_null(stats[f"m{index[m]}"]),
-            "stddev": lambda m: lit_or_null(stats[f"s{index[m]}"]),
-            "outliers": lambda m: F.col(f"o{index[m]}"),
-        },
+    stats = {
+        r["column_name"]: r
+        for r in measures_long(df, measures)
+        .groupBy("column_name")
+        .agg(F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"))
+        .collect()
+    }
+    usable = {m: r for m, r in stats.items() if r["n"] >= 2 and r["sd"] is not None and r["sd"] == r["sd"]}
+    if usable:
+        means = F.create_map(*[x for m, r in usable.items() for x in (F.lit(m), F.lit(r["mean"]))])
+        limits = F.create_map(*[x for m, r in usable.items() for x in (F.lit(m), F.lit(k * r["sd"]))])
+        beyond = F.abs(F.col("v") - F.element_at(means, F.col("column_name"))) > F.element_at(limits, F.col("column_name"))
+        counted = measures_long(df, list(usable)).groupBy("column_name").agg(F.count_if(F.coalesce(beyond, F.lit(False))).alias("outliers"))
+    else:
+        counted = df.sparkSession.createDataFrame([], "column_name string, outliers long")
+    spark = df.sparkSession
+    stat_rows = [
+        (m, int(stats[m]["n"]) if m in stats else 0, stats[m]["mean"] if m in stats else None,
+         stats[m]["sd"] if m in usable else None)
+        for m in measures
+    ]
+    base = spark.createDataFrame(stat_rows, "column_name string, n long, mean double, stddev double")
+    return base.join(F.broadcast(counted), "column_name", "left").select(
+        "column_name", "n", "mean", "stddev", F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers")
     )
-    return out.withColumn("stddev", F.when(F.col("n") >= 2, F.col("stddev")))
 
 
 def measure_outlier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,24 +174,14 @@ def measure_outlier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def means_by_outcome_of(df: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Count and mean of every measure for TARGET 0 and 1 (both always present)."""
-    aggs = []
-    outcomes = (0.0, 1.0)
-    for i, m in enumerate(measures):
-        for j, t in enumerate(outcomes):
-            v = F.when(F.col(TARGET) == F.lit(t), F.col(m))
-            aggs += [F.count(v).alias(f"n{i}_{j}"), F.avg(v).alias(f"m{i}_{j}")]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(m).alias("column_name"),
-            F.lit(t).alias("target"),
-            F.col(f"n{i}_{j}").alias("n"),
-            F.col(f"m{i}_{j}").alias("mean"),
-        )
-        for i, m in enumerate(measures)
-        for j, t in enumerate(outcomes)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    labelled = df.where(F.col(TARGET).isin(0.0, 1.0))
+    found = (
+        measures_long(labelled, measures, keep=(F.col(TARGET).alias("target"),))
+        .groupBy("column_name", "target")
+        .agg(F.count("v").alias("n"), F.avg("v").alias("mean"))
+    )
+    out = _every_measure(found, measures, by=("target", (0.0, 1.0)))
+    return out.select("column_name", "target", F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean")
 
 
 def measure_means_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,14 +192,18 @@ def measure_means_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
 def outcome_correlations_of(df: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Pearson correlation of each other measure with TARGET, over rows with TARGET 0 or 1."""
     labelled = df.where(F.col(TARGET).isin(0.0, 1.0))
-    others = [m for m in measures if m != TARGET]
-    aggs = []
-    for i, m in enumerate(others):
-        aggs += [F.count(F.col(m)).alias(f"n{i}"), F.corr(F.col(m), F.col(TARGET)).alias(f"r{i}")]
-    wide = labelled.agg(*aggs)
-    index = {m: i for i, m in enumerate(others)}
-    out = unpivot_row(wide, others, {"n": lambda m: F.col(f"n{index[m]}"), "r": lambda m: F.col(f"r{index[m]}")})
-    return out.withColumn("r", F.when((F.col("n") >= 2) & ~F.isnan("r"), F.col("r")))
+    others = tuple(m for m in measures if m != TARGET)
+    found = (
+        measures_long(labelled, others, keep=(F.col(TARGET).alias("_t"),))
+        .groupBy("column_name")
+        .agg(F.count("v").alias("n"), F.corr("v", "_t").alias("r"))
+    )
+    out = _every_measure(found, others)
+    return out.select(
+        "column_name",
+        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        F.when((F.col("n") >= 2) & ~F.isnan("r"), F.col("r")).alias("r"),
+    )
 
 
 def outcome_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
