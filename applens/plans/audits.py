@@ -19,8 +19,17 @@ from applens.functions.time import utc_date
 from applens.operators.aggregates import unpivot_row
 from applens.operators.join import column_clash_frame
 from applens.operators.typing import coerce_numeric
-from applens.operators.rules import DEFAULT_RULES, Rule, filter_in_domain, filter_positive, filter_range, passes_all, rules_broken_count
-from applens.plans.applicants import clean_rows_of, raw_rows, with_measure_array
+from applens.operators.rules import (
+    DEFAULT_RULES,
+    Rule,
+    broken_rules,
+    filter_in_domain,
+    filter_positive,
+    filter_range,
+    passes_all,
+    rules_broken_count,
+)
+from applens.plans.applicants import raw_rows, with_measure_array
 from applens.schema import (
     BASIC,
     CATEGORY,
@@ -325,8 +334,6 @@ def key_presence_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_rule_sets_of(raw: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
     """Rejected raw rows per combination of broken rules (names in rule order)."""
-    from applens.operators.rules import broken_rules
-
     broken = raw.select(broken_rules(rules).alias("broken_rules")).where(F.size("broken_rules") > 0)
     return broken.groupBy("broken_rules").agg(F.count(F.lit(1)).alias("rows")).select(
         "broken_rules", F.size("broken_rules").alias("rules_broken"), "rows"

@@ -14,12 +14,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from applens.operators.rules import DEFAULT_RULES, Rule, broken_rules, keep_passing
 from applens.plans.applicants import applicant_rows, with_measure_array
 from applens.plans import profiles, reports
-from applens.schema import KEY, LOAD_TS, TABLES
+from applens.schema import LOAD_TS, TABLES
 from applens.sources.csv import read_csv_table, write_csv_table
 from applens.sources.output import output_root, write_output
 from applens.sources.tables import read_source_tables
@@ -116,15 +115,6 @@ def csv_source_roundtrip(spark: SparkSession, source_dir: str, output_dir: str |
     return reduce(DataFrame.unionByName, results)
 
 
-_RUN_SCHEMA = StructType(
-    [
-        StructField("report", StringType(), False),
-        StructField("item", StringType(), True),
-        StructField("value", StringType(), True),
-    ]
-)
-
-
 def _long(report: str, df: DataFrame, item_cols: list[str], value_cols: list[str]) -> DataFrame:
     item = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in item_cols]) if item_cols else F.lit(None).cast("string")
     rows = [

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from applens.functions.time import utc_month
 from applens.operators.aggregates import (
     band_edges,
     band_rows,
@@ -21,20 +22,18 @@ from applens.operators.aggregates import (
     count_non_null,
     count_where,
     flag_share,
-    in_band,
     min_max,
     pct,
     stack_results,
 )
 from applens.plans.applicants import (
     CLEAN_VIEW,
-    RAW_VIEW,
     clean_rows,
     clean_rows_of,
     raw_rows,
     register_views,
 )
-from applens.schema import CATEGORY, KEY, LOAD_TS, BASIC, MEASURES, TARGET
+from applens.schema import BASIC, CATEGORY, KEY, LOAD_TS, TARGET
 from applens.sources.output import output_root, write_output
 
 # Report thresholds.
@@ -363,8 +362,6 @@ def orientation_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def outcome_rate_drift_by_load_month_of(clean: DataFrame) -> DataFrame:
-    from applens.functions.time import utc_month
-
     return _outcome_rates(
         clean.groupBy(utc_month(LOAD_TS[BASIC]).alias("load_month")).agg(
             F.count(F.lit(1)).alias("rows"),
@@ -407,6 +404,3 @@ def top_income_applicants_of(clean: DataFrame, k: int = 100) -> DataFrame:
 def top_income_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 clean rows with the highest estimated income, ties at the boundary kept."""
     return top_income_applicants_of(clean_rows(spark, source_dir))
-
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["MEASURES", "RAW_VIEW"]
