@@ -43,7 +43,7 @@ def applicant_raw_table_build(spark: SparkSession, source_dir: str, output_dir:
 
 def validate_and_write(
     raw: DataFrame, path: str, rules: tuple[Rule, ...] = DEFAULT_RULES
-) -> str:
+) -> tuple[str, object]:
     """Write raw rows split into clean and quarantined rows, in one pass.
 
     The output is partitioned by ``validation`` (``clean`` or ``quarantine``);
@@ -53,12 +53,13 @@ def validate_and_write(
     labelled = raw.withColumn(BROKEN, broken).withColumn(
         VALIDATION, F.when(F.size(F.col(BROKEN)) == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    return write_output(labelled, path, partition_by=[VALIDATION])
+    return write_output(labelled, path, partition_by=[VALIDATION]), labelled.schema
 
 
-def read_validated(spark: SparkSession, version: str, part: str) -> DataFrame:
+def read_validated(spark: SparkSession, version: str, part: str, schema=None) -> DataFrame:
     """The ``clean`` or ``quarantine`` rows of a validated output version."""
-    df = spark.read.parquet(version).where(F.col(VALIDATION) == F.lit(part))
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(version).where(F.col(VALIDATION) == F.lit(part))
     return df.drop(VALIDATION) if part == "quarantine" else df.drop(VALIDATION, BROKEN)
 
 
@@ -68,12 +69,12 @@ def applicant_clean_table_build(spark: SparkSession, source_dir: str, output_dir
     Logs the raw, kept and rejected row counts and returns the clean rows.
     """
     raw = applicant_rows(read_source_tables(spark, source_dir))
-    version = validate_and_write(raw, output_dir or output_root(spark, "applicant_clean_table_build", source_dir))
-    counts = spark.read.parquet(version).groupBy(VALIDATION).count().collect()
+    version, schema = validate_and_write(raw, output_dir or output_root(spark, "applicant_clean_table_build", source_dir))
+    counts = spark.read.schema(schema).parquet(version).groupBy(VALIDATION).count().collect()
     by_part = {r[VALIDATION]: r["count"] for r in counts}
     kept, rejected = by_part.get("clean", 0), by_part.get("quarantine", 0)
     log.info("validated %d raw rows: %d kept, %d rejected (%s)", kept + rejected, kept, rejected, version)
-    return with_measure_array(read_validated(spark, version, "clean"))
+    return with_measure_array(read_validated(spark, version, "clean", schema))
 
 
 def exact_duplicate_removal(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

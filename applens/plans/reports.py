@@ -245,19 +245,27 @@ def outcome_partner_rollup_of(clean: DataFrame, income: float = PARTNER_REPORT_I
     """Flagship counts with subtotals per partner flag and a grand total.
 
     One ``rollup`` aggregation; ``grouping_id`` tells the levels apart, so a
-    genuine null partner flag is not mistaken for a subtotal.
+    genuine null partner flag is not mistaken for a subtotal. The grand total
+    is summed from the pair rows so that it exists (as 0) even on empty input;
+    both branches share the rollup's shuffle.
     """
     rolled = (
         clean.where(F.col(INCOME) > F.lit(income))
         .rollup(PARTNER, TARGET)
         .agg(F.count(F.col(TARGET)).alias("n"), F.grouping_id().alias("_level"))
     )
-    level = (
-        F.when(F.col("_level") == 0, F.lit("pair"))
-        .when(F.col("_level") == 1, F.lit("partner"))
-        .otherwise(F.lit("all"))
+    levels = rolled.where(F.col("_level") < 3).select(
+        F.when(F.col("_level") == 0, F.lit("pair")).otherwise(F.lit("partner")).alias("level"), PARTNER, TARGET, "n"
+    )
+    total = rolled.where(F.col("_level") == 0).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"))
+    return levels.unionByName(
+        total.select(
+            F.lit("all").alias("level"),
+            F.lit(None).cast("double").alias(PARTNER),
+            F.lit(None).cast("double").alias(TARGET),
+            "n",
+        )
     )
-    return rolled.select(level.alias("level"), PARTNER, TARGET, "n")
 
 
 def outcome_partner_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
