@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from applens.operators.factorized import Side
 from applens.operators.join import check_no_clashes, join_on_key, select_in_order
-from applens.operators.rules import DEFAULT_RULES, Rule, keep_passing
+from applens.operators.rules import DEFAULT_RULES, Rule, keep_passing, passes_all
 from applens.operators.skew import HotKey, find_hot_keys
 from applens.operators.typing import typed_table
-from applens.schema import APPLICANT_COLUMNS, CATEGORY, KEY, LOAD_TS_COLUMNS, MEASURES, TABLES
+from applens.schema import APPLICANT_COLUMNS, CATEGORY, KEY, LOAD_TS_COLUMNS, MEASURE_TABLE, MEASURES, TABLES
 from applens.sources.tables import read_source_tables
 
 RAW_VIEW = "applicants_raw"
@@ -86,3 +87,31 @@ def register_views(raw: DataFrame, clean: DataFrame) -> None:
     """Name raw and clean rows for SQL, replacing earlier registrations."""
     raw.createOrReplaceTempView(RAW_VIEW)
     clean.createOrReplaceTempView(CLEAN_VIEW)
+
+
+def count_sides(
+    frames: dict[str, DataFrame],
+    rules: tuple[Rule, ...] | None = DEFAULT_RULES,
+    conditions: dict[str, object] | None = None,
+    group_by: dict[str, list[str]] | None = None,
+    counts: dict[str, dict[str, object]] | None = None,
+) -> list[Side]:
+    """The five typed tables as sides of a factorised count over raw rows.
+
+    With ``rules`` (the cleaning rules by default) each table keeps only rows
+    passing the rules on its own columns, which makes the joined rows exactly
+    the clean rows; ``rules=None`` counts raw rows. ``conditions`` add a
+    condition per table; ``group_by`` and ``counts`` name grouping columns and
+    conditional counts per table.
+    """
+    check_no_clashes(frames, KEY)
+    conditions, group_by, counts = conditions or {}, group_by or {}, counts or {}
+    sides = []
+    for t in TABLES:
+        own = [r for r in (rules or ()) if MEASURE_TABLE.get(r.column) == t]
+        keep = passes_all(own) if own else None
+        if t in conditions:
+            extra = F.coalesce(conditions[t], F.lit(False))
+            keep = extra if keep is None else keep & extra
+        sides.append(Side(typed_table(frames[t], t), keep, list(group_by.get(t, [])), dict(counts.get(t, {}))))
+    return sides

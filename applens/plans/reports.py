@@ -26,14 +26,18 @@ from applens.operators.aggregates import (
     pct,
     stack_results,
 )
+from applens.operators.factorized import factorized_counts, factorized_total
 from applens.plans.applicants import (
     CLEAN_VIEW,
+    applicant_rows,
+    count_sides,
     clean_rows,
     clean_rows_of,
     raw_rows,
     register_views,
 )
-from applens.schema import BASIC, CATEGORY, KEY, LOAD_TS, TARGET
+from applens.schema import BASIC, CATEGORY, EMPLOYMENT, HOUSEHOLD, INCOME as INCOME_TABLE, KEY, LOAD_TS, REGIONAL, TARGET
+from applens.sources.tables import read_source_tables
 from applens.sources.output import output_root, write_output
 
 # Report thresholds.
@@ -66,8 +70,17 @@ def orientation_counts_of(clean: DataFrame) -> DataFrame:
 
 
 def orientation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report 1: clean applicant rows per declared orientation category."""
-    return orientation_counts_of(clean_rows(spark, source_dir))
+    """Report 1: clean applicant rows per declared orientation category.
+
+    Counted without building the join: per-key counts of each table's clean
+    rows are multiplied (see :mod:`applens.operators.factorized`).
+    """
+    sides = count_sides(
+        read_source_tables(spark, source_dir),
+        group_by={BASIC: [CATEGORY]},
+        counts={BASIC: {"n": F.col(CATEGORY).isNotNull()}},
+    )
+    return factorized_counts(sides, KEY).select(CATEGORY, "n")
 
 
 # Report 2 ---------------------------------------------------------------
@@ -91,7 +104,8 @@ def high_income_count_of(clean: DataFrame, threshold: float = HIGH_INCOME) -> Da
 
 def high_income_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 3: clean rows with estimated income strictly above 10000."""
-    return high_income_count_of(clean_rows(spark, source_dir))
+    sides = count_sides(read_source_tables(spark, source_dir), conditions={INCOME_TABLE: F.col(INCOME) > F.lit(HIGH_INCOME)})
+    return factorized_total(sides, KEY).select(F.col("rows").alias("n"))
 
 
 # Report 4 ---------------------------------------------------------------
@@ -103,7 +117,8 @@ def welfare_count_of(clean: DataFrame) -> DataFrame:
 
 def welfare_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 4: clean rows receiving the family welfare benefit."""
-    return welfare_count_of(clean_rows(spark, source_dir))
+    sides = count_sides(read_source_tables(spark, source_dir), conditions={INCOME_TABLE: F.col(WELFARE) == F.lit(1.0)})
+    return factorized_total(sides, KEY).select(F.col("rows").alias("n"))
 
 
 # Denominators of reports 5 and 6 -----------------------------------------
@@ -115,7 +130,14 @@ def non_null_counts_of(raw: DataFrame, columns: tuple[str, ...] = (IDH, PUBLIC_S
 
 def non_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows with a usable value in the development index and the public-servant flag."""
-    return non_null_counts_of(raw_rows(spark, source_dir))
+    sides = count_sides(
+        read_source_tables(spark, source_dir),
+        rules=None,
+        counts={REGIONAL: {IDH: F.col(IDH).isNotNull()}, HOUSEHOLD: {PUBLIC_SERVANT_HOUSEHOLD: F.col(PUBLIC_SERVANT_HOUSEHOLD).isNotNull()}},
+    )
+    total = factorized_total(sides, KEY)
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n")) for c in (IDH, PUBLIC_SERVANT_HOUSEHOLD)]
+    return total.select(F.inline(F.array(*rows)))
 
 
 # Report 5 ---------------------------------------------------------------
@@ -127,7 +149,12 @@ def public_servant_household_share_of(clean: DataFrame) -> DataFrame:
 
 def public_servant_household_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 5: percentage of clean rows with a public servant in the household."""
-    return public_servant_household_share_of(clean_rows(spark, source_dir))
+    sides = count_sides(
+        read_source_tables(spark, source_dir),
+        counts={HOUSEHOLD: {"n": F.col(PUBLIC_SERVANT_HOUSEHOLD) == F.lit(1.0), "total": F.col(PUBLIC_SERVANT_HOUSEHOLD).isNotNull()}},
+    )
+    total = factorized_total(sides, KEY)
+    return total.select("n", "total", pct(F.col("n"), F.col("total")).alias("pct"))
 
 
 def public_servant_share_by_outcome_of(clean: DataFrame) -> DataFrame:
@@ -195,7 +222,14 @@ def near_risk_high_income_count_of(
 
 def near_risk_high_income_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 7: clean rows near a risk zone (< 5) with income above 7000."""
-    return near_risk_high_income_count_of(clean_rows(spark, source_dir))
+    sides = count_sides(
+        read_source_tables(spark, source_dir),
+        conditions={
+            BASIC: F.col(RISK_DISTANCE) < F.lit(NEAR_RISK_DISTANCE),
+            INCOME_TABLE: F.col(INCOME) > F.lit(NEAR_RISK_INCOME),
+        },
+    )
+    return factorized_total(sides, KEY).select(F.col("rows").alias("n"))
 
 
 # Report 8, the flagship ---------------------------------------------------
@@ -209,6 +243,22 @@ def partner_outcome_counts_of(clean: DataFrame, income: float = PARTNER_REPORT_I
     return count_by(clean.where(F.col(INCOME) > F.lit(income)), [PARTNER, TARGET], TARGET)
 
 
+def partner_outcome_counts(frames: dict[str, DataFrame], income: float = PARTNER_REPORT_INCOME) -> DataFrame:
+    """The flagship counts straight from the source tables, without building the join.
+
+    Each table keeps its clean rows (and income above ``income``), counted per
+    key and per outcome (basic) or partner flag (employment); joined per key
+    and multiplied, these give the same numbers as counting the joined rows.
+    """
+    sides = count_sides(
+        frames,
+        conditions={INCOME_TABLE: F.col(INCOME) > F.lit(income)},
+        group_by={BASIC: [TARGET], EMPLOYMENT: [PARTNER]},
+        counts={BASIC: {"n": F.col(TARGET).isNotNull()}},
+    )
+    return factorized_counts(sides, KEY).select(PARTNER, TARGET, "n")
+
+
 PARTNER_OUTCOME_SQL = f"""
 SELECT {PARTNER}, {TARGET}, count({TARGET}) AS n
 FROM {CLEAN_VIEW}
@@ -224,11 +274,11 @@ def partner_outcome_report(spark: SparkSession, source_dir: str, output_dir: str
     income above 5000 per partner flag and outcome, and writes the result as
     a new version of ``output_dir``; the returned DataFrame reads it back.
     """
-    raw = raw_rows(spark, source_dir)
-    clean = clean_rows_of(raw)
-    register_views(raw, clean)
+    frames = read_source_tables(spark, source_dir)
+    raw = applicant_rows(frames)
+    register_views(raw, clean_rows_of(raw))
     target = write_output(
-        partner_outcome_counts_of(clean).coalesce(1),
+        partner_outcome_counts(frames).coalesce(1),
         output_dir or output_root(spark, "partner_outcome_report", source_dir),
     )
     return spark.read.parquet(target)
