@@ -30,13 +30,16 @@ class Side:
     counts: dict[str, Column] = field(default_factory=dict)
 
 
-def factorized_counts(sides: list[Side], key: str, outputs: dict[str, str | None] | None = None) -> DataFrame:
+def factorized_counts(
+    sides: list[Side], key: str, outputs: dict[str, str | None] | None = None, count_keys: bool = False
+) -> DataFrame:
     """Per group of the sides' grouping columns: ``rows`` (joined rows) and one
     column per conditional count, each the number of joined rows whose row of
     the side holding that count meets its condition.
 
     ``outputs`` renames or drops (``None``) the result columns; groups are
-    those with at least one joined row.
+    those with at least one joined row. With ``count_keys`` a ``keys`` column
+    counts the distinct keys behind each group.
     """
     per_side = []
     for i, side in enumerate(sides):
@@ -52,15 +55,18 @@ def factorized_counts(sides: list[Side], key: str, outputs: dict[str, str | None
         for name in side.counts:
             totals[name] = reduce(mul, others, F.col(f"_c_{name}"))
     groups = [g for side in sides for g in side.group_by]
-    result = joined.groupBy(*groups).agg(*[F.sum(expr).cast("long").alias(name) for name, expr in totals.items()])
+    aggs = [F.sum(expr).cast("long").alias(name) for name, expr in totals.items()]
+    if count_keys:
+        aggs.append(F.count_distinct(F.col(key)).alias("keys"))
+    result = joined.groupBy(*groups).agg(*aggs)
     if outputs:
         keep = [F.col(name).alias(new) for name, new in outputs.items() if new is not None]
         result = result.select(*groups, *keep)
     return result
 
 
-def factorized_total(sides: list[Side], key: str) -> DataFrame:
+def factorized_total(sides: list[Side], key: str, count_keys: bool = False) -> DataFrame:
     """One row: the counts of :func:`factorized_counts` over all joined rows (0 when none)."""
-    grouped = factorized_counts(sides, key)
-    names = ["rows"] + [name for side in sides for name in side.counts]
+    grouped = factorized_counts(sides, key, count_keys=count_keys)
+    names = ["rows"] + [name for side in sides for name in side.counts] + (["keys"] if count_keys else [])
     return grouped.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])

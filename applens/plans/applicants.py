@@ -95,6 +95,7 @@ def count_sides(
     conditions: dict[str, object] | None = None,
     group_by: dict[str, list[str]] | None = None,
     counts: dict[str, dict[str, object]] | None = None,
+    derive: dict[str, dict[str, object]] | None = None,
 ) -> list[Side]:
     """The five typed tables as sides of a factorised count over raw rows.
 
@@ -102,16 +103,20 @@ def count_sides(
     passing the rules on its own columns, which makes the joined rows exactly
     the clean rows; ``rules=None`` counts raw rows. ``conditions`` add a
     condition per table; ``group_by`` and ``counts`` name grouping columns and
-    conditional counts per table.
+    conditional counts per table; ``derive`` adds computed columns (such as a
+    band index) to a table's rows first.
     """
     check_no_clashes(frames, KEY)
-    conditions, group_by, counts = conditions or {}, group_by or {}, counts or {}
+    conditions, group_by, counts, derive = conditions or {}, group_by or {}, counts or {}, derive or {}
     sides = []
     for t in TABLES:
+        rows = typed_table(frames[t], t)
+        if t in derive:
+            rows = rows.select("*", *[expr.alias(name) for name, expr in derive[t].items()])
         own = [r for r in (rules or ()) if MEASURE_TABLE.get(r.column) == t]
         keep = passes_all(own) if own else None
         if t in conditions:
             extra = F.coalesce(conditions[t], F.lit(False))
             keep = extra if keep is None else keep & extra
-        sides.append(Side(typed_table(frames[t], t), keep, list(group_by.get(t, [])), dict(counts.get(t, {}))))
+        sides.append(Side(rows, keep, list(group_by.get(t, [])), dict(counts.get(t, {}))))
     return sides

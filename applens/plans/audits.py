@@ -29,7 +29,8 @@ from applens.operators.rules import (
     passes_all,
     rules_broken_count,
 )
-from applens.plans.applicants import raw_rows, with_measure_array
+from applens.operators.factorized import factorized_total
+from applens.plans.applicants import count_sides, raw_rows, with_measure_array
 from applens.schema import (
     BASIC,
     CATEGORY,
@@ -41,6 +42,7 @@ from applens.schema import (
     HOUSEHOLD_INCOME_ORDER,
     KEY,
     LOAD_TS,
+    MEASURE_TABLE,
     REGIONAL,
     TABLE_MEASURES,
     TABLES,
@@ -88,8 +90,23 @@ def rule_failures_of(raw: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) ->
 
 
 def rule_failure_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validation report: raw rows breaking each cleaning rule, and any rule."""
-    return rule_failures_of(raw_rows(spark, source_dir))
+    """Validation report: raw rows breaking each cleaning rule, and any rule.
+
+    Each rule lives on one table, so its failures are counted per key on that
+    table and multiplied by the other tables' row counts; rows breaking any
+    rule are the raw rows minus the clean rows. No joined row is built.
+    """
+    frames = read_source_tables(spark, source_dir)
+    rules = DEFAULT_RULES
+    counts: dict[str, dict] = {}
+    for i, r in enumerate(rules):
+        counts.setdefault(MEASURE_TABLE[r.column], {})[f"f{i}"] = ~r.condition()
+    raw = factorized_total(count_sides(frames, rules=None, counts=counts), KEY)
+    clean = factorized_total(count_sides(frames), KEY).select(F.col("rows").alias("_clean"))
+    names = [r.name for r in rules] + ["any"]
+    failed = {r.name: F.col(f"f{i}") for i, r in enumerate(rules)} | {"any": F.col("rows") - clean.scalar()}
+    rows = [F.struct(F.lit(n).alias("rule"), failed[n].alias("failed"), F.col("rows").alias("total")) for n in names]
+    return raw.select(F.inline(F.array(*rows)))
 
 
 def rules_broken_histogram_of(raw: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
@@ -117,8 +134,20 @@ def distinct_counts_of(raw: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES)
 
 
 def distinct_applicant_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Joined rows and distinct applicants before and after cleaning."""
-    return distinct_counts_of(raw_rows(spark, source_dir))
+    """Joined rows and distinct applicants before and after cleaning.
+
+    Counted from per-key row counts of each table: a key reaches the join
+    when it has rows (clean rows, after cleaning) in all five tables.
+    """
+    frames = read_source_tables(spark, source_dir)
+    raw = factorized_total(count_sides(frames, rules=None), KEY, count_keys=True)
+    clean = factorized_total(count_sides(frames), KEY, count_keys=True)
+    return raw.select(
+        F.col("rows").alias("raw_rows"),
+        clean.select("rows").scalar().alias("clean_rows"),
+        F.col("keys").alias("raw_keys"),
+        clean.select("keys").scalar().alias("clean_keys"),
+    )
 
 
 def approx_distinct_of(raw: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, rsd: float = 0.01) -> DataFrame:

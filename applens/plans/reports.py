@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from applens.functions.time import utc_month
+from applens.operators.aggregates import in_band
 from applens.operators.aggregates import (
     band_edges,
     band_rows,
@@ -57,6 +58,31 @@ IDH = "IDHMUNICIPIO"
 RISK_DISTANCE = "DISTZONARISCO"
 
 
+def _band_index(column: str, bands) -> Column:
+    """Index of the half-open band holding ``column`` (null outside every band)."""
+    c = F.col(column)
+    expr = F.lit(None).cast("int")
+    for i, (lo, hi) in reversed(list(enumerate(bands))):
+        expr = F.when(in_band(c, lo, hi), F.lit(i)).otherwise(expr)
+    return expr
+
+
+def _per_band(spark: SparkSession, counted: DataFrame, bands, names: list[str], edge_type: str) -> DataFrame:
+    """One row per band (empty bands included) from counts grouped by ``_band``.
+
+    The band grid has one row per band, fixed by the report definition.
+    """
+    rows = [(i, float(lo), None if hi is None else float(hi)) for i, (lo, hi) in enumerate(bands)]
+    grid = spark.createDataFrame(rows, "_band int, band_lo double, band_hi double")
+    joined = grid.join(F.broadcast(counted.where(F.col("_band").isNotNull())), "_band", "left")
+    return joined.select(
+        F.col("band_lo").cast(edge_type).alias("band_lo"),
+        F.col("band_hi").cast(edge_type).alias("band_hi"),
+        *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names],
+        "_band",
+    ).orderBy("_band").drop("_band")
+
+
 def _is(column: str, value: float) -> Column:
     return F.coalesce(F.col(column) == F.lit(value), F.lit(False))
 
@@ -166,7 +192,13 @@ def public_servant_share_by_outcome_of(clean: DataFrame) -> DataFrame:
 
 def public_servant_share_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 5 per repayment outcome."""
-    return public_servant_share_by_outcome_of(clean_rows(spark, source_dir))
+    sides = count_sides(
+        read_source_tables(spark, source_dir),
+        group_by={BASIC: [TARGET]},
+        counts={HOUSEHOLD: {"n": F.col(PUBLIC_SERVANT_HOUSEHOLD) == F.lit(1.0), "total": F.col(PUBLIC_SERVANT_HOUSEHOLD).isNotNull()}},
+    )
+    counted = factorized_counts(sides, KEY)
+    return counted.select(TARGET, "n", "total", pct(F.col("n"), F.col("total")).alias("pct"))
 
 
 # Report 6 ---------------------------------------------------------------
@@ -188,7 +220,26 @@ def band_shares_of(
 
 def idh_band_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 6: clean rows per development-index band of width ten, with shares."""
-    return band_shares_of(clean_rows(spark, source_dir))
+    return _idh_band_shares(spark, read_source_tables(spark, source_dir), IDH_BANDS)
+
+
+def _idh_band_shares(spark: SparkSession, frames, bands) -> DataFrame:
+    sides = count_sides(
+        frames,
+        derive={REGIONAL: {"_band": _band_index(IDH, bands)}},
+        group_by={REGIONAL: ["_band"]},
+        counts={REGIONAL: {"nonnull": F.col(IDH).isNotNull()}},
+    )
+    counted = factorized_counts(sides, KEY)
+    total = counted.agg(F.coalesce(F.sum("nonnull"), F.lit(0)).cast("long").alias("total"))
+    per_band = _per_band(spark, counted.withColumnRenamed("rows", "n"), bands, ["n"], "int")
+    return _attach_total(per_band, total)
+
+
+def _attach_total(per_band: DataFrame, total: DataFrame) -> DataFrame:
+    """Put the one-row total on every band row (a scalar subquery, not a join)."""
+    t = total.scalar()
+    return per_band.select("band_lo", "band_hi", "n", t.alias("total"), pct(F.col("n"), t).alias("pct"))
 
 
 def idh_low_band_union_of(clean: DataFrame, bands: tuple = ((0, 10), (10, 20), (20, 30))) -> DataFrame:
@@ -198,7 +249,8 @@ def idh_low_band_union_of(clean: DataFrame, bands: tuple = ((0, 10), (10, 20), (
 
 def idh_low_band_union(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shares of the three lowest development bands, stacked as a union."""
-    return idh_low_band_union_of(clean_rows(spark, source_dir))
+    frames = read_source_tables(spark, source_dir)
+    return stack_results([_idh_band_shares(spark, frames, [band]) for band in ((0, 10), (10, 20), (20, 30))])
 
 
 def welfare_share_by_idh_band_of(clean: DataFrame) -> DataFrame:
@@ -208,7 +260,14 @@ def welfare_share_by_idh_band_of(clean: DataFrame) -> DataFrame:
 
 def welfare_share_by_idh_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of clean rows receiving family welfare per development band."""
-    return welfare_share_by_idh_band_of(clean_rows(spark, source_dir))
+    sides = count_sides(
+        read_source_tables(spark, source_dir),
+        derive={REGIONAL: {"_band": _band_index(IDH, IDH_BANDS)}},
+        group_by={REGIONAL: ["_band"]},
+        counts={INCOME_TABLE: {"welfare": F.col(WELFARE) == F.lit(1.0)}},
+    )
+    per_band = _per_band(spark, factorized_counts(sides, KEY), IDH_BANDS, ["rows", "welfare"], "int")
+    return per_band.withColumn("pct", pct(F.col("welfare"), F.col("rows")))
 
 
 # Report 7 ---------------------------------------------------------------
@@ -320,7 +379,15 @@ def outcome_partner_rollup_of(clean: DataFrame, income: float = PARTNER_REPORT_I
 
 def outcome_partner_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship counts with per-partner subtotals and a grand total."""
-    return outcome_partner_rollup_of(clean_rows(spark, source_dir))
+    pairs = partner_outcome_counts(read_source_tables(spark, source_dir))
+    partners = pairs.groupBy(PARTNER).agg(F.sum("n").cast("long").alias("n"))
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"))
+    none = F.lit(None).cast("double")
+    return (
+        pairs.select(F.lit("pair").alias("level"), PARTNER, TARGET, "n")
+        .unionByName(partners.select(F.lit("partner").alias("level"), PARTNER, none.alias(TARGET), "n"))
+        .unionByName(total.select(F.lit("all").alias("level"), none.alias(PARTNER), none.alias(TARGET), "n"))
+    )
 
 
 def outcome_partner_crosstab_of(clean: DataFrame, income: float = PARTNER_REPORT_INCOME) -> DataFrame:
@@ -339,7 +406,14 @@ def outcome_partner_crosstab_of(clean: DataFrame, income: float = PARTNER_REPORT
 
 def outcome_partner_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship counts as a table: partner flag by repayment outcome."""
-    return outcome_partner_crosstab_of(clean_rows(spark, source_dir))
+    t = F.col(TARGET)
+    sides = count_sides(
+        read_source_tables(spark, source_dir),
+        conditions={INCOME_TABLE: F.col(INCOME) > F.lit(PARTNER_REPORT_INCOME)},
+        group_by={EMPLOYMENT: [PARTNER]},
+        counts={BASIC: {"paid": t == F.lit(0.0), "unpaid": t == F.lit(1.0), "other": t.isNull() | ~t.isin(0.0, 1.0)}},
+    )
+    return factorized_counts(sides, KEY).select(PARTNER, "paid", "unpaid", "other")
 
 
 # Single-value reports in one pass ----------------------------------------
@@ -389,6 +463,18 @@ def _outcome_counts() -> dict[str, Column]:
     return {"rows": F.lit(True), "paid": F.col(TARGET) == F.lit(0.0), "unpaid": F.col(TARGET) == F.lit(1.0)}
 
 
+def _outcome_rate_by_band(spark: SparkSession, frames, table: str, column: str, bands) -> DataFrame:
+    """Rows, paid, unpaid and unpaid share per band, counted without building the join."""
+    sides = count_sides(
+        frames,
+        derive={table: {"_band": _band_index(column, bands)}},
+        group_by={table: ["_band"]},
+        counts={BASIC: {"paid": F.col(TARGET) == F.lit(0.0), "unpaid": F.col(TARGET) == F.lit(1.0)}},
+    )
+    per_band = _per_band(spark, factorized_counts(sides, KEY), bands, ["rows", "paid", "unpaid"], "double")
+    return _outcome_rates(per_band)
+
+
 def outcome_rate_by_band_of(clean: DataFrame, column: str, bands) -> DataFrame:
     """Rows, paid, unpaid and unpaid share per band of ``column`` (edges as doubles)."""
     return _outcome_rates(band_rows(clean, column, bands, _outcome_counts(), edge_type="double"))
@@ -396,12 +482,12 @@ def outcome_rate_by_band_of(clean: DataFrame, column: str, bands) -> DataFrame:
 
 def outcome_rate_by_income_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repayment outcome per estimated-income band (report thresholds as edges)."""
-    return outcome_rate_by_band_of(clean_rows(spark, source_dir), INCOME, INCOME_BANDS)
+    return _outcome_rate_by_band(spark, read_source_tables(spark, source_dir), INCOME_TABLE, INCOME, INCOME_BANDS)
 
 
 def outcome_rate_by_idh_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repayment outcome per development-index band of width ten."""
-    return outcome_rate_by_band_of(clean_rows(spark, source_dir), IDH, IDH_BANDS)
+    return _outcome_rate_by_band(spark, read_source_tables(spark, source_dir), REGIONAL, IDH, IDH_BANDS)
 
 
 def orientation_outcome_rates_of(clean: DataFrame) -> DataFrame:
@@ -416,7 +502,12 @@ def orientation_outcome_rates_of(clean: DataFrame) -> DataFrame:
 
 def orientation_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fairness audit: repayment outcome per declared orientation as stored."""
-    return orientation_outcome_rates_of(clean_rows(spark, source_dir))
+    sides = count_sides(
+        read_source_tables(spark, source_dir),
+        group_by={BASIC: [CATEGORY]},
+        counts={BASIC: {"paid": F.col(TARGET) == F.lit(0.0), "unpaid": F.col(TARGET) == F.lit(1.0)}},
+    )
+    return _outcome_rates(factorized_counts(sides, KEY).select(CATEGORY, "rows", "paid", "unpaid"))
 
 
 def outcome_rate_drift_by_load_month_of(clean: DataFrame) -> DataFrame:
@@ -431,7 +522,13 @@ def outcome_rate_drift_by_load_month_of(clean: DataFrame) -> DataFrame:
 
 def outcome_rate_drift_by_load_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unpaid share per UTC month of the basic record's load time."""
-    return outcome_rate_drift_by_load_month_of(clean_rows(spark, source_dir))
+    sides = count_sides(
+        read_source_tables(spark, source_dir),
+        derive={BASIC: {"load_month": utc_month(LOAD_TS[BASIC])}},
+        group_by={BASIC: ["load_month"]},
+        counts={BASIC: {"paid": F.col(TARGET) == F.lit(0.0), "unpaid": F.col(TARGET) == F.lit(1.0)}},
+    )
+    return _outcome_rates(factorized_counts(sides, KEY).select("load_month", "rows", "paid", "unpaid"))
 
 
 def top_income_applicants_of(clean: DataFrame, k: int = 100) -> DataFrame:
