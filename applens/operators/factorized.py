@@ -31,42 +31,47 @@ class Side:
 
 
 def factorized_counts(
-    sides: list[Side], key: str, outputs: dict[str, str | None] | None = None, count_keys: bool = False
+    sides: list[Side],
+    key: str,
+    products: dict[str, dict[int, str]] | None = None,
+    keys_for: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Per group of the sides' grouping columns: ``rows`` (joined rows) and one
-    column per conditional count, each the number of joined rows whose row of
-    the side holding that count meets its condition.
+    """Per group of the sides' grouping columns, counts of joined rows.
 
-    ``outputs`` renames or drops (``None``) the result columns; groups are
-    those with at least one joined row. With ``count_keys`` a ``keys`` column
-    counts the distinct keys behind each group.
+    ``rows`` counts all joined rows; each conditional count ``name`` of a side
+    counts joined rows whose row of that side meets its condition. A
+    ``products`` entry ``{out: {side index: count name}}`` counts joined rows
+    meeting all the named conditions at once (other sides unrestricted). For
+    each name in ``keys_for`` a ``keys_<name>`` column counts the keys behind
+    at least one such row. Groups are those with at least one joined row.
     """
     per_side = []
     for i, side in enumerate(sides):
         df = side.rows if side.keep is None else side.rows.where(side.keep)
         aggs = [F.count(F.lit(1)).alias(f"_rows{i}")]
-        aggs += [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_c_{name}") for name, cond in side.counts.items()]
+        aggs += [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_c{i}_{name}") for name, cond in side.counts.items()]
         per_side.append(df.groupBy(key, *side.group_by).agg(*aggs))
     joined = reduce(lambda a, b: a.join(b, key, "inner"), per_side)
-    row_counts = [F.col(f"_rows{i}") for i in range(len(sides))]
-    totals = {"rows": reduce(mul, row_counts)}
+
+    def product(chosen: dict[int, str]) -> Column:
+        return reduce(mul, [F.col(f"_c{i}_{chosen[i]}") if i in chosen else F.col(f"_rows{i}") for i in range(len(sides))])
+
+    totals = {"rows": product({})}
     for i, side in enumerate(sides):
-        others = [c for j, c in enumerate(row_counts) if j != i]
         for name in side.counts:
-            totals[name] = reduce(mul, others, F.col(f"_c_{name}"))
-    groups = [g for side in sides for g in side.group_by]
+            totals[name] = product({i: name})
+    for name, chosen in (products or {}).items():
+        totals[name] = product(chosen)
     aggs = [F.sum(expr).cast("long").alias(name) for name, expr in totals.items()]
-    if count_keys:
-        aggs.append(F.count_distinct(F.col(key)).alias("keys"))
-    result = joined.groupBy(*groups).agg(*aggs)
-    if outputs:
-        keep = [F.col(name).alias(new) for name, new in outputs.items() if new is not None]
-        result = result.select(*groups, *keep)
-    return result
+    aggs += [F.count_distinct(F.when(totals[name] > 0, F.col(key))).alias(f"keys_{name}") for name in keys_for]
+    groups = [g for side in sides for g in side.group_by]
+    return joined.groupBy(*groups).agg(*aggs)
 
 
-def factorized_total(sides: list[Side], key: str, count_keys: bool = False) -> DataFrame:
+def factorized_total(
+    sides: list[Side], key: str, products: dict[str, dict[int, str]] | None = None, keys_for: tuple[str, ...] = ()
+) -> DataFrame:
     """One row: the counts of :func:`factorized_counts` over all joined rows (0 when none)."""
-    grouped = factorized_counts(sides, key, count_keys=count_keys)
-    names = ["rows"] + [name for side in sides for name in side.counts] + (["keys"] if count_keys else [])
+    grouped = factorized_counts(sides, key, products, keys_for)
+    names = ["rows"] + [name for side in sides for name in side.counts] + list(products or {}) + [f"keys_{n}" for n in keys_for]
     return grouped.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])

@@ -94,19 +94,30 @@ def rule_failure_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each rule lives on one table, so its failures are counted per key on that
     table and multiplied by the other tables' row counts; rows breaking any
-    rule are the raw rows minus the clean rows. No joined row is built.
+    rule are the raw rows minus the rows clean in every table. One pass, and
+    no joined row is built.
     """
-    frames = read_source_tables(spark, source_dir)
-    rules = DEFAULT_RULES
-    counts: dict[str, dict] = {}
+    sides, failed = _rule_sides(read_source_tables(spark, source_dir))
+    clean_everywhere = {i: "_clean" for i in range(len(sides))}
+    totals = factorized_total(sides, KEY, products={"clean": clean_everywhere})
+    names = list(failed) + ["any"]
+    failed_cols = {n: F.col(c) for n, c in failed.items()} | {"any": F.col("rows") - F.col("clean")}
+    rows = [F.struct(F.lit(n).alias("rule"), failed_cols[n].alias("failed"), F.col("rows").alias("total")) for n in names]
+    return totals.select(F.inline(F.array(*rows)))
+
+
+def _rule_sides(frames: dict[str, DataFrame], rules: tuple[Rule, ...] = DEFAULT_RULES):
+    """Raw-row sides counting, per table, each rule's failures and the rows
+    passing all of that table's rules (``_clean``)."""
+    counts: dict[str, dict] = {t: {} for t in TABLES}
+    failed = {}
     for i, r in enumerate(rules):
-        counts.setdefault(MEASURE_TABLE[r.column], {})[f"f{i}"] = ~r.condition()
-    raw = factorized_total(count_sides(frames, rules=None, counts=counts), KEY)
-    clean = factorized_total(count_sides(frames), KEY).select(F.col("rows").alias("_clean"))
-    names = [r.name for r in rules] + ["any"]
-    failed = {r.name: F.col(f"f{i}") for i, r in enumerate(rules)} | {"any": F.col("rows") - clean.scalar()}
-    rows = [F.struct(F.lit(n).alias("rule"), failed[n].alias("failed"), F.col("rows").alias("total")) for n in names]
-    return raw.select(F.inline(F.array(*rows)))
+        counts[MEASURE_TABLE[r.column]][f"f{i}"] = ~r.condition()
+        failed[r.name] = f"f{i}"
+    for t in TABLES:
+        own = [r for r in rules if MEASURE_TABLE[r.column] == t]
+        counts[t]["_clean"] = passes_all(own)
+    return count_sides(frames, rules=None, counts=counts), failed
 
 
 def rules_broken_histogram_of(raw: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
@@ -136,17 +147,17 @@ def distinct_counts_of(raw: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES)
 def distinct_applicant_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Joined rows and distinct applicants before and after cleaning.
 
-    Counted from per-key row counts of each table: a key reaches the join
-    when it has rows (clean rows, after cleaning) in all five tables.
+    Counted in one pass from per-key row counts of each table: a key reaches
+    the join when it has rows (clean rows, after cleaning) in all five tables.
     """
-    frames = read_source_tables(spark, source_dir)
-    raw = factorized_total(count_sides(frames, rules=None), KEY, count_keys=True)
-    clean = factorized_total(count_sides(frames), KEY, count_keys=True)
-    return raw.select(
+    sides, _ = _rule_sides(read_source_tables(spark, source_dir))
+    clean_everywhere = {i: "_clean" for i in range(len(sides))}
+    totals = factorized_total(sides, KEY, products={"clean": clean_everywhere}, keys_for=("rows", "clean"))
+    return totals.select(
         F.col("rows").alias("raw_rows"),
-        clean.select("rows").scalar().alias("clean_rows"),
-        F.col("keys").alias("raw_keys"),
-        clean.select("keys").scalar().alias("clean_keys"),
+        F.col("clean").alias("clean_rows"),
+        F.col("keys_rows").alias("raw_keys"),
+        F.col("keys_clean").alias("clean_keys"),
     )
 
 

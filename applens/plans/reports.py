@@ -231,15 +231,27 @@ def _idh_band_shares(spark: SparkSession, frames, bands) -> DataFrame:
         counts={REGIONAL: {"nonnull": F.col(IDH).isNotNull()}},
     )
     counted = factorized_counts(sides, KEY)
-    total = counted.agg(F.coalesce(F.sum("nonnull"), F.lit(0)).cast("long").alias("total"))
-    per_band = _per_band(spark, counted.withColumnRenamed("rows", "n"), bands, ["n"], "int")
-    return _attach_total(per_band, total)
-
-
-def _attach_total(per_band: DataFrame, total: DataFrame) -> DataFrame:
-    """Put the one-row total on every band row (a scalar subquery, not a join)."""
-    t = total.scalar()
-    return per_band.select("band_lo", "band_hi", "n", t.alias("total"), pct(F.col("n"), t).alias("pct"))
+    # The band grid and the counted groups (one per band plus one for values
+    # outside every band) are a handful of rows: the total is a window over
+    # all of them, taken before the outside group is dropped.
+    rows = [(i, float(lo), float(hi)) for i, (lo, hi) in enumerate(bands)]
+    grid = spark.createDataFrame(rows, "_band int, band_lo double, band_hi double")
+    everything = Window.partitionBy()
+    joined = grid.join(counted, "_band", "full").select(
+        "_band",
+        "band_lo",
+        "band_hi",
+        F.coalesce(F.col("rows"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum("nonnull").over(everything), F.lit(0)).cast("long").alias("total"),
+    )
+    per_band = joined.where(F.col("band_lo").isNotNull()).orderBy("_band")
+    return per_band.select(
+        F.col("band_lo").cast("int").alias("band_lo"),
+        F.col("band_hi").cast("int").alias("band_hi"),
+        F.col("n").cast("long").alias("n"),
+        "total",
+        pct(F.col("n"), F.col("total")).alias("pct"),
+    )
 
 
 def idh_low_band_union_of(clean: DataFrame, bands: tuple = ((0, 10), (10, 20), (20, 30))) -> DataFrame:
