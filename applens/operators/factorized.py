@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 @dataclass
 class Side:
     """One table of the join: its rows, the condition its rows must meet, the
-    grouping columns it contributes and the conditional counts it holds."""
+    grouping columns it contributes, the conditional counts it holds and the
+    sums of its columns (over joined rows, so weighted by the other sides)."""
 
     rows: DataFrame
     keep: Column | None = None
     group_by: list[str] = field(default_factory=list)
     counts: dict[str, Column] = field(default_factory=dict)
+    sums: dict[str, Column] = field(default_factory=dict)
 
 
 def factorized_counts(
@@ -50,6 +52,7 @@ def factorized_counts(
         df = side.rows if side.keep is None else side.rows.where(side.keep)
         aggs = [F.count(F.lit(1)).alias(f"_rows{i}")]
         aggs += [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_c{i}_{name}") for name, cond in side.counts.items()]
+        aggs += [F.sum(expr.cast("double")).alias(f"_c{i}_{name}") for name, expr in side.sums.items()]
         per_side.append(df.groupBy(key, *side.group_by).agg(*aggs))
     joined = reduce(lambda a, b: a.join(b, key, "inner"), per_side)
 
@@ -57,12 +60,16 @@ def factorized_counts(
         return reduce(mul, [F.col(f"_c{i}_{chosen[i]}") if i in chosen else F.col(f"_rows{i}") for i in range(len(sides))])
 
     totals = {"rows": product({})}
+    summed = set()
     for i, side in enumerate(sides):
         for name in side.counts:
             totals[name] = product({i: name})
+        for name in side.sums:
+            totals[name] = product({i: name})
+            summed.add(name)
     for name, chosen in (products or {}).items():
         totals[name] = product(chosen)
-    aggs = [F.sum(expr).cast("long").alias(name) for name, expr in totals.items()]
+    aggs = [F.sum(expr).cast("double" if name in summed else "long").alias(name) for name, expr in totals.items()]
     aggs += [F.count_distinct(F.when(totals[name] > 0, F.col(key))).alias(f"keys_{name}") for name in keys_for]
     groups = [g for side in sides for g in side.group_by]
     return joined.groupBy(*groups).agg(*aggs)
@@ -73,5 +80,9 @@ def factorized_total(
 ) -> DataFrame:
     """One row: the counts of :func:`factorized_counts` over all joined rows (0 when none)."""
     grouped = factorized_counts(sides, key, products, keys_for)
-    names = ["rows"] + [name for side in sides for name in side.counts] + list(products or {}) + [f"keys_{n}" for n in keys_for]
-    return grouped.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])
+    counted = ["rows"] + [name for side in sides for name in side.counts] + list(products or {}) + [f"keys_{n}" for n in keys_for]
+    summed = [name for side in sides for name in side.sums]
+    return grouped.agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in counted],
+        *[F.sum(n).alias(n) for n in summed],
+    )

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applens.operators.stats import exact_quantiles, iterative_trim, long_values, pairwise_correlations
-from applens.plans.applicants import clean_rows, raw_rows
-from applens.schema import MEASURES, TARGET
+from applens.operators.factorized import factorized_total
+from applens.operators.rules import DEFAULT_RULES
+from applens.plans.applicants import clean_rows, count_sides, raw_rows
+from applens.schema import KEY, MEASURE_TABLE, MEASURES, TARGET
+from applens.sources.tables import read_source_tables
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -52,14 +55,38 @@ def column_means_of(df: DataFrame, measures: tuple[str, ...] = MEASURES) -> Data
     return _every_measure(found, measures).select("column_name", "mean")
 
 
+def factorized_means(frames: dict[str, DataFrame], rules=DEFAULT_RULES, measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """Mean of each measure over joined rows, without building the join.
+
+    Each table sums and counts its own measures per key; joined per key and
+    weighted by the other tables' row counts these give the sums and counts
+    over the joined rows. ``rules=None`` profiles raw rows.
+    """
+    sums: dict[str, dict] = {}
+    counts: dict[str, dict] = {}
+    for i, m in enumerate(measures):
+        t = MEASURE_TABLE[m]
+        sums.setdefault(t, {})[f"s{i}"] = F.col(m)
+        counts.setdefault(t, {})[f"n{i}"] = F.col(m).isNotNull()
+    totals = factorized_total(count_sides(frames, rules=rules, counts=counts, sums=sums), KEY)
+    rows = [
+        F.struct(
+            F.lit(m).alias("column_name"),
+            F.try_divide(F.col(f"s{i}"), F.nullif(F.col(f"n{i}"), F.lit(0)).cast("double")).alias("mean"),
+        )
+        for i, m in enumerate(measures)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
+
+
 def raw_column_means_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean of each measure over raw rows, sentinels and zeros included."""
-    return column_means_of(raw_rows(spark, source_dir))
+    return factorized_means(read_source_tables(spark, source_dir), rules=None)
 
 
 def clean_column_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean of each measure over clean rows, to compare with the raw profile."""
-    return column_means_of(clean_rows(spark, source_dir))
+    return factorized_means(read_source_tables(spark, source_dir))
 
 
 def summary_stats_of(df: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
