@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 @dataclass
 class Side:
     """One table of the join: its rows, the condition its rows must meet, the
-    grouping columns it contributes, the conditional counts it holds and the
-    sums of its columns (over joined rows, so weighted by the other sides)."""
+    grouping columns it contributes, the conditional counts it holds, the
+    sums of its columns (over joined rows, so weighted by the other sides)
+    and the least and greatest values of its columns over joined rows."""
 
     rows: DataFrame
     keep: Column | None = None
     group_by: list[str] = field(default_factory=list)
     counts: dict[str, Column] = field(default_factory=dict)
     sums: dict[str, Column] = field(default_factory=dict)
+    mins: dict[str, Column] = field(default_factory=dict)
+    maxs: dict[str, Column] = field(default_factory=dict)
 
 
 def factorized_counts(
@@ -53,6 +56,8 @@ def factorized_counts(
         aggs = [F.count(F.lit(1)).alias(f"_rows{i}")]
         aggs += [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_c{i}_{name}") for name, cond in side.counts.items()]
         aggs += [F.sum(expr.cast("double")).alias(f"_c{i}_{name}") for name, expr in side.sums.items()]
+        aggs += [F.min(expr).alias(f"_min_{name}") for name, expr in side.mins.items()]
+        aggs += [F.max(expr).alias(f"_max_{name}") for name, expr in side.maxs.items()]
         per_side.append(df.groupBy(key, *side.group_by).agg(*aggs))
     joined = reduce(lambda a, b: a.join(b, key, "inner"), per_side)
 
@@ -70,6 +75,8 @@ def factorized_counts(
     for name, chosen in (products or {}).items():
         totals[name] = product(chosen)
     aggs = [F.sum(expr).cast("double" if name in summed else "long").alias(name) for name, expr in totals.items()]
+    aggs += [F.min(f"_min_{name}").alias(name) for side in sides for name in side.mins]
+    aggs += [F.max(f"_max_{name}").alias(name) for side in sides for name in side.maxs]
     aggs += [F.count_distinct(F.when(totals[name] > 0, F.col(key))).alias(f"keys_{name}") for name in keys_for]
     groups = [g for side in sides for g in side.group_by]
     return joined.groupBy(*groups).agg(*aggs)
@@ -85,4 +92,6 @@ def factorized_total(
     return grouped.agg(
         *[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in counted],
         *[F.sum(n).alias(n) for n in summed],
+        *[F.min(n).alias(n) for side in sides for n in side.mins],
+        *[F.max(n).alias(n) for side in sides for n in side.maxs],
     )

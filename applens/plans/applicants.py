@@ -97,6 +97,8 @@ def count_sides(
     counts: dict[str, dict[str, object]] | None = None,
     derive: dict[str, dict[str, object]] | None = None,
     sums: dict[str, dict[str, object]] | None = None,
+    mins: dict[str, dict[str, object]] | None = None,
+    maxs: dict[str, dict[str, object]] | None = None,
 ) -> list[Side]:
     """The five typed tables as sides of a factorised count over raw rows.
 
@@ -109,7 +111,7 @@ def count_sides(
     """
     check_no_clashes(frames, KEY)
     conditions, group_by, counts, derive = conditions or {}, group_by or {}, counts or {}, derive or {}
-    sums = sums or {}
+    sums, mins, maxs = sums or {}, mins or {}, maxs or {}
     sides = []
     for t in TABLES:
         rows = typed_table(frames[t], t)
@@ -120,5 +122,15 @@ def count_sides(
         if t in conditions:
             extra = F.coalesce(conditions[t], F.lit(False))
             keep = extra if keep is None else keep & extra
-        sides.append(Side(rows, keep, list(group_by.get(t, [])), dict(counts.get(t, {})), dict(sums.get(t, {}))))
+        sides.append(
+            Side(
+                rows,
+                keep,
+                list(group_by.get(t, [])),
+                dict(counts.get(t, {})),
+                dict(sums.get(t, {})),
+                dict(mins.get(t, {})),
+                dict(maxs.get(t, {})),
+            )
+        )
     return sides

@@ -37,7 +37,7 @@ from applens.plans.applicants import (
     raw_rows,
     register_views,
 )
-from applens.schema import BASIC, CATEGORY, EMPLOYMENT, HOUSEHOLD, INCOME as INCOME_TABLE, KEY, LOAD_TS, REGIONAL, TARGET
+from applens.schema import BASIC, CATEGORY, EMPLOYMENT, HOUSEHOLD, INCOME as INCOME_TABLE, KEY, LOAD_TS, REGIONAL, TABLES, TARGET
 from applens.sources.tables import read_source_tables
 from applens.sources.output import output_root, write_output
 
@@ -118,7 +118,12 @@ def email_count_range_of(clean: DataFrame) -> DataFrame:
 
 def email_count_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 2: least and greatest number of e-mail addresses (numeric order)."""
-    return email_count_range_of(clean_rows(spark, source_dir))
+    sides = count_sides(
+        read_source_tables(spark, source_dir),
+        mins={BASIC: {"min_value": F.col(EMAILS)}},
+        maxs={BASIC: {"max_value": F.col(EMAILS)}},
+    )
+    return factorized_total(sides, KEY).select("min_value", "max_value")
 
 
 # Report 3 ---------------------------------------------------------------
@@ -460,8 +465,39 @@ def report_scalars_summary_of(clean: DataFrame) -> DataFrame:
 
 
 def report_scalars_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One-row portfolio summary carrying every single-value report."""
-    return report_scalars_summary_of(clean_rows(spark, source_dir))
+    """One-row portfolio summary carrying every single-value report.
+
+    One factorised pass: every count is a product of per-key counts, the
+    e-mail range a minimum and maximum of per-key extremes.
+    """
+    sides = count_sides(
+        read_source_tables(spark, source_dir),
+        counts={
+            BASIC: {"_near": F.col(RISK_DISTANCE) < F.lit(NEAR_RISK_DISTANCE)},
+            INCOME_TABLE: {
+                "high_income_n": F.col(INCOME) > F.lit(HIGH_INCOME),
+                "welfare_n": F.col(WELFARE) == F.lit(1.0),
+                "_rich": F.col(INCOME) > F.lit(NEAR_RISK_INCOME),
+            },
+            HOUSEHOLD: {
+                "_ps_n": F.col(PUBLIC_SERVANT_HOUSEHOLD) == F.lit(1.0),
+                "_ps_total": F.col(PUBLIC_SERVANT_HOUSEHOLD).isNotNull(),
+            },
+        },
+        mins={BASIC: {"min_emails": F.col(EMAILS)}},
+        maxs={BASIC: {"max_emails": F.col(EMAILS)}},
+    )
+    basic, income = TABLES.index(BASIC), TABLES.index(INCOME_TABLE)
+    totals = factorized_total(sides, KEY, products={"near_risk_high_income_n": {basic: "_near", income: "_rich"}})
+    return totals.select(
+        "min_emails",
+        "max_emails",
+        "high_income_n",
+        "welfare_n",
+        pct(F.col("_ps_n"), F.col("_ps_total")).alias("public_servant_pct"),
+        "near_risk_high_income_n",
+        F.col("rows").alias("clean_rows"),
+    )
 
 
 # Outcome breakdowns -------------------------------------------------------
