@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applens.operators.stats import exact_quantiles, iterative_trim, long_values, pairwise_correlations
-from applens.operators.factorized import factorized_counts, factorized_total
+from applens.operators.factorized import factorized_total
 from applens.operators.rules import DEFAULT_RULES
 from applens.plans.applicants import clean_rows, count_sides, raw_rows
-from applens.schema import BASIC, KEY, MEASURE_TABLE, MEASURES, TARGET
+from applens.schema import KEY, MEASURE_TABLE, MEASURES, TARGET
 from applens.sources.tables import read_source_tables
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -60,7 +60,10 @@ def factorized_means(frames: dict[str, DataFrame], rules=DEFAULT_RULES, measures
 
     Each table sums and counts its own measures per key; joined per key and
     weighted by the other tables' row counts these give the sums and counts
-    over the joined rows. ``rules=None`` profiles raw rows.
+    over the joined rows. ``rules=None`` profiles raw rows. It shuffles a sum
+    and a count per measure and key, about twice what the joined profile
+    shuffles when keys rarely repeat, so the profile jobs use the join; this
+    form pays off when keys repeat heavily and the join would fan out.
     """
     sums: dict[str, dict] = {}
     counts: dict[str, dict] = {}
@@ -81,12 +84,12 @@ def factorized_means(frames: dict[str, DataFrame], rules=DEFAULT_RULES, measures
 
 def raw_column_means_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean of each measure over raw rows, sentinels and zeros included."""
-    return factorized_means(read_source_tables(spark, source_dir), rules=None)
+    return column_means_of(raw_rows(spark, source_dir))
 
 
 def clean_column_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean of each measure over clean rows, to compare with the raw profile."""
-    return factorized_means(read_source_tables(spark, source_dir))
+    return column_means_of(clean_rows(spark, source_dir))
 
 
 def summary_stats_of(df: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
@@ -212,37 +215,8 @@ def means_by_outcome_of(df: DataFrame, measures: tuple[str, ...] = MEASURES) ->
 
 
 def measure_means_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean of every measure for paid and for unpaid applicants among clean rows.
-
-    Factorised like :func:`factorized_means`, grouped by the outcome of the
-    basic record.
-    """
-    measures = MEASURES
-    sums: dict[str, dict] = {}
-    counts: dict[str, dict] = {}
-    for i, m in enumerate(measures):
-        t = MEASURE_TABLE[m]
-        sums.setdefault(t, {})[f"s{i}"] = F.col(m)
-        counts.setdefault(t, {})[f"n{i}"] = F.col(m).isNotNull()
-    sides = count_sides(
-        read_source_tables(spark, source_dir),
-        conditions={BASIC: F.col(TARGET).isin(0.0, 1.0)},
-        group_by={BASIC: [TARGET]},
-        counts=counts,
-        sums=sums,
-    )
-    grouped = factorized_counts(sides, KEY)
-    rows = [
-        F.struct(
-            F.lit(m).alias("column_name"),
-            F.col(f"n{i}").alias("n"),
-            F.try_divide(F.col(f"s{i}"), F.nullif(F.col(f"n{i}"), F.lit(0)).cast("double")).alias("mean"),
-        )
-        for i, m in enumerate(measures)
-    ]
-    found = grouped.select(F.col(TARGET).alias("target"), F.inline(F.array(*rows)))
-    out = _every_measure(found, measures, by=("target", (0.0, 1.0)))
-    return out.select("column_name", "target", F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean")
+    """Mean of every measure for paid and for unpaid applicants among clean rows."""
+    return means_by_outcome_of(clean_rows(spark, source_dir))
 
 
 def outcome_correlations_of(df: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:

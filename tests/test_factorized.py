@@ -50,3 +50,20 @@ def test_factorized_total_on_no_match(spark):
     db = spark.createDataFrame([("b", 1)], "k string, v int")
     total = factorized_total([Side(da), Side(db)], "k").first()
     assert total["rows"] == 0
+
+
+def test_factorized_means_equal_joined_means(spark, odd_dir):
+    from applens.plans.applicants import clean_rows, raw_rows
+    from applens.plans.profiles import column_means_of, factorized_means
+    from applens.sources.tables import read_source_tables
+
+    frames = read_source_tables(spark, odd_dir)
+    for rules, rows in ((None, raw_rows(spark, odd_dir)), ("default", clean_rows(spark, odd_dir))):
+        kwargs = {"rules": None} if rules is None else {}
+        got = {r[0]: r[1] for r in factorized_means(frames, **kwargs).collect()}
+        want = {r[0]: r[1] for r in column_means_of(rows).collect()}
+        assert got.keys() == want.keys()
+        for name, value in want.items():
+            assert (got[name] is None) == (value is None)
+            if value is not None:
+                assert abs(got[name] - value) <= 1e-9 * max(1.0, abs(value)), name
