@@ -95,3 +95,15 @@ def test_join_on_key_plain(spark):
     a = spark.createDataFrame([("1", "a")], "HS_CPF string, x string")
     b = spark.createDataFrame([("1", "b"), ("1", "c")], "HS_CPF string, y string")
     assert join_on_key([a, b], KEY, hot_keys=None).count() == 2
+
+
+def test_salting_changes_no_raw_row_on_real_data(spark, odd_dir):
+    from applens.operators.skew import find_hot_keys
+    from applens.sources.tables import read_source_tables
+
+    frames = read_source_tables(spark, odd_dir)
+    hot = find_hot_keys([frames[t].select(KEY) for t in TABLES], KEY, parallelism=8)
+    assert "00000000000" in [h.key for h in hot]
+    salted = applicant_rows(frames, hot_keys=hot).groupBy(KEY).count()
+    plain = applicant_rows(frames, hot_keys=None).groupBy(KEY).count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
