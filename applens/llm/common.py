@@ -23,7 +23,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_version_path(f"{shared_dir(spark)}/applens/stages/{name}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -88,8 +88,12 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def has_rows(df: DataFrame) -> bool:
-    return not df.isEmpty()
+def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df``, a written table of narrow rows, marked for broadcast while it has at most ``most_rows`` rows.
+
+    Joins then leave the large side where it is; beyond that size both sides are shuffled.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applens.llm.common import components, mix, split_words, stage, text_batches, word_keys
+from applens.llm.common import components, mix, parallelism, small_side, split_words, stage, text_batches, word_keys
 
 
 def shingle_sets(texts, words: int) -> list[np.ndarray]:
@@ -124,6 +124,19 @@ def divide_skip(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
+def _neighbours(frames):
+    """Link sets that follow each other under one mark, in rows sorted by mark.
+
+    A frequent mark may go on in the next partition; the first and last row of
+    each frame are therefore also linked to the mark itself.
+    """
+    for frame in frames:
+        if len(frame):
+            mark, key = frame["mark"].to_numpy(), frame["set_key"].to_numpy()
+            same = mark[1:] == mark[:-1]
+            yield pd.DataFrame({"a": np.append(key[:-1][same], mark[[0, -1]]), "b": np.append(key[1:][same], key[[0, -1]])})
+
+
 def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_shingles: int = 3_000_000) -> DataFrame:
     """Classes of ``docs`` (doc_id, text) whose shingle sets overlap by ``percent`` of their union.
 
@@ -154,10 +167,11 @@ def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_sh
     sets = stage(texts.mapInPandas(digest, "doc_id long, n_shingles long, set_key long, marks array<long>"), "sets")
     usable = sets.where("doc_id is not null and n_shingles > 0")
     distinct = usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("marks").alias("marks"))
-    marked = distinct.select("set_key", F.explode("marks").alias("mark"))
-    common = marked.groupBy("mark").agg(F.min("set_key").alias("a"), F.count("*").alias("n")).where("n > 1").select("mark", "a")
-    near = components(marked.join(common, "mark").select("a", F.col("set_key").alias("b")))
+    marked = distinct.select(F.explode("marks").alias("mark"), "set_key")
+    spread = marked.repartitionByRange(parallelism(docs.sparkSession), "mark", "set_key").sortWithinPartitions("mark", "set_key")
+    near = components(spread.mapInPandas(_neighbours, "a long, b long"))
 
+    near = small_side(near)
     members = distinct.select("set_key", "doc_id", "n").join(near, distinct.set_key == near.node).select("set_key", "doc_id", "n", F.col("root").alias("area"))
     members = stage(members, "members")
     blocks = members.groupBy("area").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
@@ -174,7 +188,8 @@ def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_sh
             part = part.drop(columns="text").assign(shingles=[s.view(np.int64) for s in found])[right]
             yield part[["set_key", "area", "one", "two", "shingles"]]
 
-    shingled = texts.join(placed, "doc_id").select("text", "set_key", "area", "one", "two").mapInPandas(
+    placed = stage(placed, "blocks")
+    shingled = texts.join(small_side(placed), "doc_id").select("text", "set_key", "area", "one", "two").mapInPandas(
         reread, "set_key long, area long, one int, two int, shingles array<long>"
     )
 
