@@ -20,7 +20,8 @@ whole vocabulary.
 
 from __future__ import annotations
 
-import uuid
+import secrets
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -31,11 +32,20 @@ from applens.llm.byte_model import ContextTree, grams, pair_counts, positions
 from applens.llm.common import parallelism, split_words, stage, text_batches
 
 _BATCH = (
-    "batch string, ids array<long>, held_out array<boolean>, lengths array<int>, codes binary,"
+    "batch long, ids array<long>, held_out array<boolean>, lengths array<int>, codes binary,"
     " words array<binary>, trained array<long>"
 )
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """Word numbers compressed byte by byte; frequent words tend to have small numbers."""
+    return zlib.compress(np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _count_batches(most_chars: int):
     def run(frames):
         for part in text_batches(frames, most_chars=most_chars):
@@ -47,8 +57,8 @@ def _count_batches(most_chars: int):
             learned = np.repeat(~part["held_out"].to_numpy(bool), lengths)
             ids = part["id"].astype(object).where(part["id"].notna(), None)
             yield pd.DataFrame({
-                "batch": [uuid.uuid4().hex], "ids": [list(ids)], "held_out": [part["held_out"].to_numpy(bool)],
-                "lengths": [lengths.astype(np.int32)], "codes": [codes.astype("<i4").tobytes()],
+                "batch": [secrets.randbits(63)], "ids": [list(ids)], "held_out": [part["held_out"].to_numpy(bool)],
+                "lengths": [lengths.astype(np.int32)], "codes": [_packed(codes)],
                 "words": [known], "trained": [np.bincount(codes[learned], minlength=len(known))],
             })
     return run
@@ -147,7 +157,7 @@ def read_along(codes: np.ndarray, lengths: np.ndarray, chance: np.ndarray) -> np
     return np.log10(chance)
 
 
-def score(docs: DataFrame, order: int = 5, batch_chars: int = 12_000_000) -> DataFrame:
+def score(docs: DataFrame, order: int = 5, batch_chars: int = 6_000_000) -> DataFrame:
     """Score ``docs`` (doc_id, text, held_out), learning from rows that are not held out.
 
     Returns, per row: doc_id, held_out, n_tokens (words and the end mark),
@@ -161,23 +171,20 @@ def score(docs: DataFrame, order: int = 5, batch_chars: int = 12_000_000) -> Dat
     held = batches.select("batch", F.posexplode(F.arrays_zip("words", "trained")).alias("at", "w")).select(
         "batch", "at", F.col("w.words").alias("word"), F.col("w.trained").alias("n")
     )
-    buckets = 4 * parallelism(docs.sparkSession)
-    counted = stage(
-        held.groupBy("word").agg(F.sum("n").alias("n"))
-        .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int")), "words"
-    )
-    size, distinct, once = counted.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)
+    counted = stage(held.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    size, distinct, once, every = counted.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count("*")
     ).first()
-    if counted.isEmpty():
+    bucket = F.pmod(F.xxhash64("word"), F.lit(every // 200_000 + 1)).cast("int")
+    if not every:
         return source.select(
             F.col("id").alias("doc_id"), "held_out", *(F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known", "train_tokens")),
             F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"),
         )
-    known = stage(_spelled_out(counted, order), "spelled")
+    known = stage(_spelled_out(counted.withColumn("bucket", bucket), order), "spelled")
     figures = (
         held.select("batch", "at", "word").join(known, "word")
-        .groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("at", "n", "spelled"))).alias("f"))
+        .groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("at", "n", F.col("spelled").cast("float").alias("spelled")))).alias("f"))
         .select("batch", F.col("f.n").alias("n"), F.col("f.spelled").alias("spelled"))
     )
     escape = (once + 1) / (size + 2)
@@ -185,7 +192,7 @@ def score(docs: DataFrame, order: int = 5, batch_chars: int = 12_000_000) -> Dat
     def run(frames):
         for frame in frames:
             for row in frame.itertuples():
-                codes, lengths = np.frombuffer(row.codes, "<i4"), np.asarray(row.lengths, np.int64)
+                codes, lengths = _unpacked(row.codes), np.asarray(row.lengths, np.int64)
                 n, spelled = np.asarray(row.n, float), np.asarray(row.spelled, float)
                 chance = escape * 10.0 ** np.maximum(spelled, -290) + (1 - escape) * n / max(size, 1)
                 total = lambda values: np.add.reduceat(values, np.cumsum(lengths) - lengths)
