@@ -12,17 +12,17 @@ def _col(c: Column | str) -> Column:
 
 def key_is_well_formed(key: Column | str) -> Column:
     """Exactly eleven ASCII digits."""
-    return F.coalesce(_col(key).rlike(r"^[0-9]{11}$"), F.lit(False))
+    return F.coalesce(_col(key).rlike(r"^[0-9]{11}\z"), F.lit(False))
 
 
 def key_is_short(key: Column | str) -> Column:
     """Only digits, but fewer than eleven of them (lost leading zeros)."""
-    return F.coalesce(_col(key).rlike(r"^[0-9]{1,10}$"), F.lit(False))
+    return F.coalesce(_col(key).rlike(r"^[0-9]{1,10}\z"), F.lit(False))
 
 
 def key_is_spaced(key: Column | str) -> Column:
     """Starts or ends with white space."""
-    return F.coalesce(_col(key).rlike(r"(?U)^\s|\s$"), F.lit(False))
+    return F.coalesce(_col(key).rlike(r"(?U)^\s|\s\z"), F.lit(False))
 
 
 def key_is_zero(key: Column | str) -> Column:

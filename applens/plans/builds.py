@@ -66,13 +66,17 @@ def read_validated(spark: SparkSession, version: str, part: str, schema=None) ->
 def applicant_clean_table_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate raw rows with the 13 rules: write clean rows and a quarantine.
 
-    Logs the raw, kept and rejected row counts and returns the clean rows.
+    Writes the raw, kept and rejected row counts as the table ``counts`` beside
+    them and returns the clean rows.
     """
     raw = applicant_rows(read_source_tables(spark, source_dir))
-    version, schema = validate_and_write(raw, output_dir or output_root(spark, "applicant_clean_table_build", source_dir))
+    root = output_dir or output_root(spark, "applicant_clean_table_build", source_dir)
+    version, schema = validate_and_write(raw, root)
     counts = spark.read.schema(schema).parquet(version).groupBy(VALIDATION).count().collect()
     by_part = {r[VALIDATION]: r["count"] for r in counts}
     kept, rejected = by_part.get("clean", 0), by_part.get("quarantine", 0)
+    counted = spark.createDataFrame([(kept + rejected, kept, rejected)], "raw_rows long, kept_rows long, rejected_rows long")
+    write_output(counted.coalesce(1), f"{root}/counts")
     log.info("validated %d raw rows: %d kept, %d rejected (%s)", kept + rejected, kept, rejected, version)
     return with_measure_array(read_validated(spark, version, "clean", schema))
 

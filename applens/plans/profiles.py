@@ -174,15 +174,17 @@ def outlier_counts_of(df: DataFrame, measures: tuple[str, ...] = MEASURES, k: fl
         r["column_name"]: r
         for r in measures_long(df, measures)
         .groupBy("column_name")
-        .agg(F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"))
+        .agg(F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"), F.min("v").alias("lo"), F.max("v").alias("hi"))
         .collect()
     }
     usable = {m: r for m, r in stats.items() if r["n"] >= 2 and r["sd"] is not None and r["sd"] == r["sd"]}
-    if usable:
-        means = F.create_map(*[x for m, r in usable.items() for x in (F.lit(m), F.lit(r["mean"]))])
-        limits = F.create_map(*[x for m, r in usable.items() for x in (F.lit(m), F.lit(k * r["sd"]))])
+    # A rounded mean can differ from a constant column's value; such a column has no outliers.
+    varied = {m: r for m, r in usable.items() if r["lo"] < r["hi"]}
+    if varied:
+        means = F.create_map(*[x for m, r in varied.items() for x in (F.lit(m), F.lit(r["mean"]))])
+        limits = F.create_map(*[x for m, r in varied.items() for x in (F.lit(m), F.lit(k * r["sd"]))])
         beyond = F.abs(F.col("v") - F.element_at(means, F.col("column_name"))) > F.element_at(limits, F.col("column_name"))
-        counted = measures_long(df, list(usable)).groupBy("column_name").agg(F.count_if(F.coalesce(beyond, F.lit(False))).alias("outliers"))
+        counted = measures_long(df, list(varied)).groupBy("column_name").agg(F.count_if(F.coalesce(beyond, F.lit(False))).alias("outliers"))
     else:
         counted = df.sparkSession.createDataFrame([], "column_name string, outliers long")
     spark = df.sparkSession
@@ -223,11 +225,10 @@ def outcome_correlations_of(df: DataFrame, measures: tuple[str, ...] = MEASURES)
     """Pearson correlation of each other measure with TARGET, over rows with TARGET 0 or 1."""
     labelled = df.where(F.col(TARGET).isin(0.0, 1.0))
     others = tuple(m for m in measures if m != TARGET)
-    found = (
-        measures_long(labelled, others, keep=(F.col(TARGET).alias("_t"),))
-        .groupBy("column_name")
-        .agg(F.count("v").alias("n"), F.corr("v", "_t").alias("r"))
-    )
+    pairs = measures_long(labelled, others, keep=(F.col(TARGET).alias("_t"),)).where("v is not null")
+    varied = (F.min("v") < F.max("v")) & (F.min("_t") < F.max("_t"))
+    r = F.try_divide(F.covar_pop("v", "_t"), F.stddev_pop("v") * F.stddev_pop("_t"))
+    found = pairs.groupBy("column_name").agg(F.count("v").alias("n"), F.when(varied, r).alias("r"))
     out = _every_measure(found, others)
     return out.select(
         "column_name",

@@ -24,8 +24,12 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "multiLine": "true",
 }
 
+# Text may hold line breaks, so a file is read by one task; this keeps written files small.
+_ROWS_PER_FILE = 500_000
+
 
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as header CSV files into the new folder ``path``."""
@@ -37,12 +41,12 @@ def write_csv_table(df: DataFrame, path: str) -> None:
             for f in df.schema.fields
         ]
     )
-    out.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**_CSV_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_csv_table(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     columns: list[str] | tuple[str, ...],
     timestamp_columns: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:

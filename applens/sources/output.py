@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -26,8 +27,9 @@ _LOCAL_ROOT: dict[str, str] = {}
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Reads ``spark.checkpoint.dir``; also registers it as the checkpoint folder
-    of the context so that ``DataFrame.checkpoint()`` works.
+    Reads ``spark.checkpoint.dir``, or else the folder set with
+    ``SparkContext.setCheckpointDir``. The former is also registered as the
+    checkpoint folder so that ``DataFrame.checkpoint()`` works.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -35,6 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
@@ -52,12 +56,13 @@ def output_root(spark: SparkSession, job: str, source_dir: str | None = None) ->
     """Default output folder of a job under the shared folder.
 
     Outputs and kept state of different deliveries never mix: the folder
-    carries a digest of the source folder's absolute path.
+    carries a digest of the source folder's absolute path or URI.
     """
     root = os.path.join(shared_dir(spark), "applens", job)
     if source_dir is None:
         return root
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:16]
+    place = source_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", source_dir) else os.path.abspath(source_dir)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
     return os.path.join(root, f"source-{digest}")
 
 
