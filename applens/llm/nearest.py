@@ -59,13 +59,13 @@ def scan(query: np.ndarray, rotated: np.ndarray, top: int, block: int = 16, doub
     a chance of the order of exp(-doubt**2).
     """
     width = rotated.shape[1]
-    first = np.arange(min(len(rotated), 4 * top))
-    whole = ((rotated[first] - query) ** 2).sum(1)
-    limit = np.partition(whole, top - 1)[top - 1] if len(first) >= top else np.inf
-    left, partial = np.arange(len(rotated)), np.zeros(len(rotated))
+    left, partial, limit = np.arange(len(rotated)), np.zeros(len(rotated)), np.inf
     for low in range(0, width, block):
         high = min(low + block, width)
         partial = partial + ((rotated[left, low:high] - query[low:high]) ** 2).sum(1)
+        if len(left) > top:  # the nearest so far bound the distance of the nearest in the end
+            ahead = left[np.argpartition(partial, top - 1)[:top]]
+            limit = min(limit, ((rotated[ahead] - query) ** 2).sum(1).max())
         slack = 1 + 1e-9 if high == width else (1 + doubt / np.sqrt(high)) ** 2 * high / width
         near = partial <= limit * slack + 1e-12
         left, partial = left[near], partial[near]
