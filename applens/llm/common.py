@@ -62,15 +62,46 @@ def text_batches(frames, column: str = "text", most_chars: int = 4_000_000):
             yield part
 
 
+def _forest(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """Edges from every node to the smallest node of its component among these edges."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, two = ends[: len(a)], ends[len(a) :]
+    label = np.arange(len(nodes))
+    while True:
+        low = np.minimum(label[one], label[two])
+        apart = label[one] != label[two]
+        if not apart.any():
+            break
+        np.minimum.at(label, label[one][apart], low[apart])
+        np.minimum.at(label, label[two][apart], low[apart])
+        while not np.array_equal(label[label], label):
+            label = label[label]
+    inner = label != np.arange(len(nodes))
+    return pd.DataFrame({"a": nodes[label[inner]], "b": nodes[inner]})
+
+
+def _forests(frames, most_edges: int = 500_000):
+    """Replace edges, some at a time, by as few that connect the same nodes."""
+    held, size = [], 0
+    for frame in frames:
+        held.append(frame)
+        size += len(frame)
+        if size >= most_edges:
+            yield _forest(*(np.concatenate([f[c].to_numpy() for f in held]) for c in "ab"))
+            held, size = [], 0
+    if size:
+        yield _forest(*(np.concatenate([f[c].to_numpy() for f in held]) for c in "ab"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges`` (a, b: long): one row (node, root) per node, root the smallest node.
 
-    Every step gives each node the smallest label around it and then follows
+    Tasks first thin out the edges they hold. Every step then gives each node the smallest label around it and then follows
     that label once more, so paths shorten quickly. Only counts reach the driver.
     """
-    both = stage(
-        edges.where("a <> b").select("a", "b").union(edges.where("a <> b").select("b", "a")).distinct(), "edges"
-    )
+    thin = edges.select("a", "b").where("a <> b").mapInPandas(_forests, "a long, b long").distinct()
+    thin = stage(thin.mapInPandas(_forests, "a long, b long"), "edges")
+    both = thin.union(thin.select("b", "a"))
     labels = stage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
                    .select("node", F.least("node", "m").alias("root")), "labels")
     while True:

@@ -125,7 +125,7 @@ def divide_skip(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _neighbours(frames):
-    """Link sets that follow each other under one mark, in rows sorted by mark.
+    """Link sets under one mark to the first of them, in rows sorted by mark.
 
     A frequent mark may go on in the next partition; the first and last row of
     each frame are therefore also linked to the mark itself.
@@ -133,8 +133,9 @@ def _neighbours(frames):
     for frame in frames:
         if len(frame):
             mark, key = frame["mark"].to_numpy(), frame["set_key"].to_numpy()
-            same = mark[1:] == mark[:-1]
-            yield pd.DataFrame({"a": np.append(key[:-1][same], mark[[0, -1]]), "b": np.append(key[1:][same], key[[0, -1]])})
+            again = np.append(False, mark[1:] == mark[:-1])
+            first = np.maximum.accumulate(np.where(again, 0, np.arange(len(mark))))
+            yield pd.DataFrame({"a": np.append(key[first[again]], mark[[0, -1]]), "b": np.append(key[again], key[[0, -1]])})
 
 
 def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_shingles: int = 3_000_000) -> DataFrame:
