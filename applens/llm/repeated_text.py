@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|$)")
+_UNIT = re.compile(r"[^\n.!?]*(?:[.!?](?!\s)[^\n.!?]*)*[.!?]?")
 _WORDS = re.compile(r"\w+")
 
 
