@@ -50,7 +50,7 @@ def word_keys(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     np.cumsum([len(w) for w in words], out=starts[1:])
     flat = np.empty(starts[-1], object)
     flat[:] = list(itertools.chain.from_iterable(words))
-    return pd.util.hash_array(flat), starts
+    return pd.util.hash_array(flat, categorize=False), starts
 
 
 def text_batches(frames, column: str = "text", most_chars: int = 4_000_000):

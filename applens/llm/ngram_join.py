@@ -1,10 +1,12 @@
 """Join of near-equal texts by the Jaccard similarity of their word shingles.
 
 1. Texts with the same shingle set collapse to one set.
-2. Sets are dealt to neighbourhoods. The 64-bit shingle keys are cut into more
-   ranges than two linked sets can differ in, so linked sets have a range in
-   common in which they are equal; digests of those ranges connect them. This
-   finds every linked pair whatever the frequency of single shingles.
+2. Sets are dealt to neighbourhoods. Shingles are ordered from rare to frequent;
+   two linked sets have one in common among the first few of each, as many as
+   a link allows to differ and one more. Sets that meet in such a shingle are
+   neighbours. The order only decides how small neighbourhoods are: every linked
+   pair meets whatever it is, so frequencies are counted in hashed slots, whose
+   number does not grow with the input.
 3. In a neighbourhood, a T-occurrence search over inverted lists finds the
    links (:func:`divide_skip`). Large neighbourhoods are cut into blocks, and
    every two blocks are searched together.
@@ -16,6 +18,9 @@ one false match among sets is about 3 %.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,6 +28,10 @@ from pyspark.sql import functions as F
 
 from applens.llm.common import components, mix, parallelism, small_side, split_words, stage, text_batches, word_keys
 
+#: Shingle frequencies are counted in 2 ** SLOT_BITS slots, which tasks hand on in SLICES parts.
+SLOT_BITS = 22
+SLICES = 64
+
 
 def shingle_sets(texts, words: int) -> list[np.ndarray]:
     """Sorted distinct shingle keys of each text; a shorter text is one shingle, an empty one has none."""
@@ -33,7 +42,8 @@ def shingle_sets(texts, words: int) -> list[np.ndarray]:
     sets = []
     for start, end in zip(starts[:-1], starts[1:]):
         if end - start >= words:
-            sets.append(np.unique(running[start : end - words + 1]))
+            keys_here = np.sort(running[start : end - words + 1])
+            sets.append(keys_here[np.append(True, keys_here[1:] != keys_here[:-1])])
         else:
             short = np.full(min(end - start, 1), np.uint64(end - start))
             for key in keys[start:end]:
@@ -42,33 +52,14 @@ def shingle_sets(texts, words: int) -> list[np.ndarray]:
     return sets
 
 
-def _size_classes(percent: int) -> list[tuple[int, int, int]]:
-    """(least size, size beyond, number of key ranges) of sets that are compared under one cut."""
-    classes, low = [], 1
-    while low < 1 << 40:
-        high = max(low * 3 // 2, 10)
-        differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
-        ranges = differ + 2
-        classes.append((low, high, ranges))
-        low = high
-    return classes
+def slots_of(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def range_digests(keys: np.ndarray, ranges: int, salt: int) -> np.ndarray:
-    """One digest for each key range that holds keys of the set.
-
-    One empty range is spare; sets with more give digests for empty ranges too.
-    """
-    ends = (np.arange(1, ranges, dtype=np.float64) * (2.0**64 / ranges)).astype(np.uint64)
-    cuts = np.concatenate([[0], np.searchsorted(keys, ends), [len(keys)]])
-    full = np.flatnonzero(np.diff(cuts))
-    sums = np.add.reduceat(mix(keys), cuts[full])
-    label = np.arange(ranges, dtype=np.uint64) + np.uint64(salt << 32)
-    digests = mix(sums + mix(label[full]))
-    if ranges - len(full) > 1:
-        empty = np.setdiff1d(np.arange(ranges), full)
-        digests = np.concatenate([digests, mix(~label[empty])])
-    return digests
+def rarest(keys: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set, from rare to frequent: sets linked at ``percent`` have one of them in common."""
+    count = len(keys) - -(-len(keys) * percent // 100) + 1
+    return keys[np.argsort(frequency[slots_of(keys)], kind="stable")[:count]]
 
 
 def _set_key(keys: np.ndarray) -> int:
@@ -138,6 +129,22 @@ def _neighbours(frames):
             yield pd.DataFrame({"a": np.append(key[first[again]], mark[[0, -1]]), "b": np.append(key[again], key[[0, -1]])})
 
 
+def _total(slices: DataFrame) -> np.ndarray:
+    """Sum of the slot counts of all tasks; every slice is added up where its parts meet."""
+    def add(frames):
+        totals = {}
+        for frame in frames:
+            for number, packed in zip(frame["slice"], frame["counts"]):
+                counts = np.frombuffer(zlib.decompress(packed), np.int32)
+                totals[number] = totals.get(number, 0) + counts.astype(np.int64)
+        yield pd.DataFrame({"slice": list(totals), "counts": [t.tobytes() for t in totals.values()]})
+
+    total = np.zeros((SLICES, (1 << SLOT_BITS) // SLICES), np.int64)
+    for number, counts in slices.repartition(SLICES, "slice").mapInPandas(add, "slice int, counts binary").collect():
+        total[number] = np.frombuffer(counts, np.int64)
+    return total.ravel()
+
+
 def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_shingles: int = 3_000_000) -> DataFrame:
     """Classes of ``docs`` (doc_id, text) whose shingle sets overlap by ``percent`` of their union.
 
@@ -145,30 +152,41 @@ def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_sh
     links reach). Null and empty texts have no shingles and link with nothing,
     nor do rows without a doc_id. Repeated rows are returned each.
     """
-    classes = _size_classes(percent)
-
     def digest(frames):
+        frequency = np.zeros(1 << SLOT_BITS, np.int32)
         for part in text_batches(frames):
             sets = shingle_sets(part["text"], words)
-            marks = []
-            for keys in sets:
-                own = []
-                for number, (low, high, ranges) in enumerate(classes):
-                    if len(keys) < low and 100 * len(keys) < percent * low:
-                        break
-                    if len(keys) < high and len(keys):
-                        own.append(range_digests(keys, ranges, number))
-                marks.append(np.concatenate(own).view(np.int64) if own else np.empty(0, np.int64))
+            slots, count = np.unique(slots_of(np.concatenate(sets)), return_counts=True)
+            frequency[slots] += count.astype(np.int32)
             yield pd.DataFrame({
-                "doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets],
-                "set_key": [_set_key(s) for s in sets], "marks": marks,
+                "doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets], "set_key": [_set_key(s) for s in sets], "slice": None, "counts": None,
             })
+        for number, counts in enumerate(frequency.reshape(SLICES, -1)):
+            if counts.any():
+                yield pd.DataFrame({"doc_id": [None], "n_shingles": [None], "set_key": [None], "slice": [number], "counts": [zlib.compress(counts, 1)]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = stage(texts.mapInPandas(digest, "doc_id long, n_shingles long, set_key long, marks array<long>"), "sets")
+    counted = stage(texts.mapInPandas(digest, "doc_id long, n_shingles long, set_key long, slice int, counts binary"), "sets")
+    sets = counted.where("slice is null").select("doc_id", "n_shingles", "set_key")
+    frequency = docs.sparkSession.sparkContext.broadcast(_total(counted.where("slice is not null").select("slice", "counts")))
     usable = sets.where("doc_id is not null and n_shingles > 0")
-    distinct = usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("marks").alias("marks"))
-    marked = distinct.select(F.explode("marks").alias("mark"), "set_key")
+    distinct = stage(usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "distinct")
+
+    def reread(frames) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+        """Rows whose text has the set that their set_key names, and those sets."""
+        for part in text_batches(frames):
+            found = shingle_sets(part["text"], words)
+            right = np.array([_set_key(s) for s in found]) == part["set_key"].to_numpy()
+            yield part.drop(columns="text")[right], [s for s, ok in zip(found, right) if ok]
+
+    def mark(frames):
+        for part, found in reread(frames):
+            first = [rarest(s, frequency.value, percent) for s in found]
+            if first:
+                yield pd.DataFrame({"mark": np.concatenate(first).view(np.int64), "set_key": np.repeat(part["set_key"].to_numpy(), [len(f) for f in first])})
+
+    marked = texts.join(small_side(distinct), "doc_id").select("text", "set_key").mapInPandas(mark, "mark long, set_key long")
+    marked = stage(marked, "marks")
     spread = marked.repartitionByRange(parallelism(docs.sparkSession), "mark", "set_key").sortWithinPartitions("mark", "set_key")
     near = components(spread.mapInPandas(_neighbours, "a long, b long"))
 
@@ -182,16 +200,13 @@ def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_sh
         "doc_id", "set_key", "area", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
     )
 
-    def reread(frames):
-        for part in text_batches(frames):
-            found = shingle_sets(part["text"], words)
-            right = np.array([_set_key(s) for s in found]) == part["set_key"].to_numpy()
-            part = part.drop(columns="text").assign(shingles=[s.view(np.int64) for s in found])[right]
-            yield part[["set_key", "area", "one", "two", "shingles"]]
+    def shingle(frames):
+        for part, found in reread(frames):
+            yield part.assign(shingles=[s.view(np.int64) for s in found])
 
     placed = stage(placed, "blocks")
     shingled = texts.join(small_side(placed), "doc_id").select("text", "set_key", "area", "one", "two").mapInPandas(
-        reread, "set_key long, area long, one int, two int, shingles array<long>"
+        shingle, "set_key long, area long, one int, two int, shingles array<long>"
     )
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
@@ -201,7 +216,7 @@ def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_sh
 
     links = shingled.groupBy("area", "one", "two").applyInPandas(search, "a long, b long")
     joined = components(links)
-    classed = sets.drop("marks").join(joined, sets.set_key == joined.node, "left").withColumn("class", F.coalesce("root", "set_key"))
+    classed = sets.join(joined, sets.set_key == joined.node, "left").withColumn("class", F.coalesce("root", "set_key"))
     linked = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     first = classed.where(linked).groupBy("class").agg(F.min("doc_id").alias("first"))
     return classed.join(first, "class", "left").select(

@@ -38,6 +38,29 @@ def test_near_equal_documents(docs):
     assert _by_id(small_blocks, "component_id") == _by_id(found, "component_id")
 
 
+@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
+def test_near_equal_documents_by_brute_force(spark, words, percent):
+    """Invented word lists: edited copies of a few texts that also share a passage."""
+    draw = np.random.default_rng(words)
+    texts = [[f"w{n}" for n in draw.integers(0, 900, 60)] for _ in range(12)]
+    rows = []
+    for number in range(90):
+        text = texts[number % 12] + texts[0][:20]
+        for place in draw.integers(0, 80, draw.integers(0, 4)):
+            text[place] = f"edit{draw.integers(0, 5)}"
+        rows.append((number, " ".join(text), "en", "a"))
+    grams = [{tuple(t.split()[i : i + words]) for i in range(81 - words)} for _, t, *_ in rows]
+    root = list(range(90))
+    for a in range(90):
+        for b in range(a):
+            if 100 * len(grams[a] & grams[b]) >= percent * len(grams[a] | grams[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    found = ngram_join.join_near_equal(spark.createDataFrame(rows, DOCS), words, percent)
+    assert _by_id(found, "component_id") == list(enumerate(root))
+    assert 12 <= len(set(root)) < 90
+
+
 def test_tokens_round_trip(docs):
     clashing = docs.withColumn("token_ids", F.lit(1)).withColumn("piece", F.lit("x"))
     direct = bpe.decode(bpe.encode(clashing, VOCABULARY), VOCABULARY)
