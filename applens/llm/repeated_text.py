@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from applens.llm.common import stage
+
 _UNIT = re.compile(r"[^\n.!?]*(?:[.!?](?!\s)[^\n.!?]*)*[.!?]?")
 _WORDS = re.compile(r"\w+")
 
@@ -46,7 +48,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n", "start", "end", "words", "digest"])
 
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.mapInPandas(cut, "doc_id long, n int, start int, end int, words int, digest binary")
+    found = stage(texts.mapInPandas(cut, "doc_id long, n int, start int, end int, words int, digest binary"), "units")
     first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     again = found.join(first, "digest").where("doc_id <> first.doc_id or start <> first.start")
     by_place = Window.partitionBy("doc_id").orderBy("n", "start")
