@@ -1,35 +1,37 @@
 """Remove text that repeats across documents, by line and sentence hashing.
 
 Units are lines, cut further at sentence ends. Their normalised text (lower
-case, letters and digits only, single spaces) is hashed; the first occurrence by
+case, no ASCII punctuation, single spaces) is hashed; the first occurrence by
 document and place is kept. Repeats that follow each other in a document form one
 passage, removed if it is long enough, with its offsets in the original text.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
+import string
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from applens.llm.common import stage
+from applens.llm.common import stage, text_batches
 
 _UNIT = re.compile(r"[^\n.!?]*(?:[.!?](?!\s)[^\n.!?]*)*[.!?]?")
-_WORDS = re.compile(r"\w+")
+_BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def units(text: str) -> list[tuple[int, int, int, bytes]]:
-    """(start, end, number of words, digest) of every line or sentence that has a word."""
-    found = []
+def units(text: str) -> list[tuple[int, int, int, int, bytes, bool]]:
+    """(number, start, end, words, digest, seen before in this text) of every line or sentence that has a word."""
+    found, seen = [], set()
     for match in _UNIT.finditer(text):
-        words = _WORDS.findall(match[0].lower())
+        words = match[0].lower().encode("utf-8", "replace").translate(_BLANKS).split()
         if words:
-            digest = hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
-            found.append((match.start(), match.end(), len(words), digest))
+            digest = xxhash.xxh3_128_digest(b" ".join(words))
+            found.append((len(found), match.start(), match.end(), len(words), digest, digest in seen))
+            seen.add(digest)
     return found
 
 
@@ -38,25 +40,27 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
 
     Returns doc_id, start, end (code points, end exclusive), n_words and
     first_doc_id, the smallest id of a document that keeps a part of the
-    passage. Passages of fewer than ``least_words`` words stay, as single common
-    phrases do. Null and empty texts and rows without a doc_id have none. Of
-    rows that repeat a doc_id, texts count as one document each.
+    passage. Passages stay when their units of five words or more hold fewer than
+    ``least_words`` words in all: common phrases repeat by chance. Null and empty texts and rows without a doc_id have none. Rows
+    that repeat a doc_id rank equal, so none of them loses text to another.
     """
     def cut(frames):
-        for frame in frames:
-            rows = [(i, n, *unit) for i, text in zip(frame["doc_id"], frame["text"]) for n, unit in enumerate(units(text))]
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "start", "end", "words", "digest"])
+        for part in text_batches(frames):
+            rows = [(i, *unit) for i, text in zip(part["doc_id"], part["text"]) for unit in units(text)]
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "start", "end", "words", "digest", "again"])
 
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = stage(texts.mapInPandas(cut, "doc_id long, n int, start int, end int, words int, digest binary"), "units")
-    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    again = found.join(first, "digest").where("doc_id <> first.doc_id or start <> first.start")
-    by_place = Window.partitionBy("doc_id").orderBy("n", "start")
-    run = again.withColumn("run", F.col("n") - F.dense_rank().over(by_place))
+    found = stage(texts.mapInPandas(cut, "doc_id long, n int, start int, end int, words int, digest binary, again boolean"), "units")
+    # Written, so that the join deals both sides anew and adaptive execution can split a frequent unit over tasks.
+    first = stage(found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "first-units")
+    repeats = found.join(first, "digest").where("again or doc_id > first")
+    by_place = Window.partitionBy("doc_id").orderBy("n")
+    run = repeats.withColumn("run", F.col("n") - F.dense_rank().over(by_place))
     passages = run.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min("first.doc_id").alias("first_doc_id")
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min("first").alias("first_doc_id"),
+        F.sum(F.when(F.col("words") >= 5, F.col("words"))).alias("telling")
     )
-    return passages.where(F.col("n_words") >= least_words).select("doc_id", "start", "end", "n_words", "first_doc_id")
+    return passages.where(F.col("telling") >= least_words).select("doc_id", "start", "end", "n_words", "first_doc_id")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

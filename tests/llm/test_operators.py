@@ -121,6 +121,17 @@ def test_repeated_passages(docs, spark):
     assert left[2] == "\nanother end" and left[1] == lines[0][1] and left[4] is None
 
 
+def test_common_words_are_no_passage(spark):
+    # Invented shouting: every word is a sentence, and all of them occur elsewhere.
+    rows = [(i, "! ".join(LONG.split()[i:] + LONG.split()[:i])) for i in range(3)]
+    assert repeated_text.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
+def test_passage_repeated_in_one_text(spark):
+    passages = repeated_text.repeated_passages(spark.createDataFrame([(1, f"{LONG}\nsomething else\n{LONG}")], "doc_id long, text string"))
+    assert [(r.start, r.end, r.first_doc_id) for r in passages.collect()] == [(len(LONG) + 16, 2 * len(LONG) + 16, 1)]
+
+
 def test_quality(spark):
     rows = [(i, ("good plain words here " if i % 2 else "## $$ bad || junk ") * (3 + i % 4) + str(i), "en", "a") for i in range(80)]
     frame = spark.createDataFrame(rows, DOCS)
