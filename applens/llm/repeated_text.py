@@ -23,15 +23,22 @@ _UNIT = re.compile(r"[^\n.!?]*(?:[.!?](?!\s)[^\n.!?]*)*[.!?]?")
 _BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def units(text: str) -> list[tuple[int, int, int, int, bytes, bool]]:
-    """(number, start, end, words, digest, seen before in this text) of every line or sentence that has a word."""
-    found, seen = [], set()
+def units(text: str, least_words: int = 5) -> list[tuple[int, int, int, int, bytes, bool]]:
+    """(number, start, end, words, digest, seen before in this text) of every unit that has a word.
+
+    Sentences of fewer than ``least_words`` words go on into the next one of their line.
+    """
+    found, seen, words, start = [], set(), [], 0
     for match in _UNIT.finditer(text):
-        words = match[0].lower().encode("utf-8", "replace").translate(_BLANKS).split()
-        if words:
+        if not words:
+            start = match.start()
+        words += match[0].lower().encode("utf-8", "replace").translate(_BLANKS).split()
+        end = match.end()
+        if words and (len(words) >= least_words or end == len(text) or text[end] == "\n"):
             digest = xxhash.xxh3_128_digest(b" ".join(words))
-            found.append((len(found), match.start(), match.end(), len(words), digest, digest in seen))
+            found.append((len(found), start, end, len(words), digest, digest in seen))
             seen.add(digest)
+            words = []
     return found
 
 
