@@ -3,8 +3,8 @@
 1. Texts with the same shingle set collapse to one set.
 2. Sets are dealt to neighbourhoods. Shingles are ordered from rare to frequent;
    two linked sets have one in common among the first few of each, as many as
-   a link allows to differ and one more. Sets that meet in such a shingle are
-   neighbours. The order only decides how small neighbourhoods are: every linked
+   a link allows to differ and one more. Sets of like size that meet in such a
+   shingle are neighbours. The order only decides how small neighbourhoods are: every linked
    pair meets whatever it is, so frequencies are counted in hashed slots, whose
    number does not grow with the input.
 3. In a neighbourhood, a T-occurrence search over inverted lists finds the
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -115,16 +116,18 @@ def divide_skip(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
-def _neighbours(frames):
-    """Link sets under one mark to the first of them, in rows sorted by mark.
+def _neighbours(frames, percent: int):
+    """Link sets of like size under one mark to the first of them, in rows sorted by mark and size.
 
-    A frequent mark may go on in the next partition; the first and last row of
-    each frame are therefore also linked to the mark itself.
+    Linked sets differ in size by no more than ``percent`` allows, and so do all
+    sets between them: a wider gap ends a run. A frequent mark may go on in the
+    next partition; the first and last row of each frame are therefore also
+    linked to the mark itself.
     """
     for frame in frames:
         if len(frame):
-            mark, key = frame["mark"].to_numpy(), frame["set_key"].to_numpy()
-            again = np.append(False, mark[1:] == mark[:-1])
+            mark, key, size = (frame[c].to_numpy() for c in ("mark", "set_key", "n"))
+            again = np.append(False, (mark[1:] == mark[:-1]) & (100 * size[:-1] >= percent * size[1:]))
             first = np.maximum.accumulate(np.where(again, 0, np.arange(len(mark))))
             yield pd.DataFrame({"a": np.append(key[first[again]], mark[[0, -1]]), "b": np.append(key[again], key[[0, -1]])})
 
@@ -183,12 +186,13 @@ def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_sh
         for part, found in reread(frames):
             first = [rarest(s, frequency.value, percent) for s in found]
             if first:
-                yield pd.DataFrame({"mark": np.concatenate(first).view(np.int64), "set_key": np.repeat(part["set_key"].to_numpy(), [len(f) for f in first])})
+                each = [len(f) for f in first]
+                yield pd.DataFrame({"mark": np.concatenate(first).view(np.int64), **{c: np.repeat(part[c].to_numpy(), each) for c in ("n", "set_key")}})
 
-    marked = texts.join(small_side(distinct), "doc_id").select("text", "set_key").mapInPandas(mark, "mark long, set_key long")
+    marked = texts.join(small_side(distinct), "doc_id").select("text", "set_key", "n").mapInPandas(mark, "mark long, n long, set_key long")
     marked = stage(marked, "marks")
-    spread = marked.repartitionByRange(parallelism(docs.sparkSession), "mark", "set_key").sortWithinPartitions("mark", "set_key")
-    near = components(spread.mapInPandas(_neighbours, "a long, b long"))
+    spread = marked.repartitionByRange(parallelism(docs.sparkSession), "mark", "n", "set_key").sortWithinPartitions("mark", "n", "set_key")
+    near = components(spread.mapInPandas(partial(_neighbours, percent=percent), "a long, b long"))
 
     near = small_side(near)
     members = distinct.select("set_key", "doc_id", "n").join(near, distinct.set_key == near.node).select("set_key", "doc_id", "n", F.col("root").alias("area"))
