@@ -148,7 +148,7 @@ def _total(slices: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
-def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_shingles: int = 3_000_000) -> DataFrame:
+def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_shingles: int = 1_500_000) -> DataFrame:
     """Classes of ``docs`` (doc_id, text) whose shingle sets overlap by ``percent`` of their union.
 
     Returns, per row: doc_id, n_shingles, component_id (smallest doc_id that
