@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applens.operators.rules import DEFAULT_RULES, Rule, broken_rules, keep_passing
-from applens.plans.applicants import applicant_rows, with_measure_array
+from applens.plans.applicants import applicant_rows, register_views, with_measure_array
 from applens.plans import profiles, reports
 from applens.schema import LOAD_TS, TABLES
 from applens.sources.csv import read_csv_table, write_csv_table
@@ -136,14 +136,15 @@ def _long(report: str, df: DataFrame, item_cols: list[str], value_cols: list[str
 def applicant_reports_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Entry point: build raw and clean rows once, then run the eight reports and the profile.
 
-    The joined typed rows are written once; every report then reads only its
-    own columns from that table (clean rows are a pushed-down filter on it).
+    Both are written once and named for SQL; every report then reads only its
+    own columns from those tables.
     Returns every report value as ``(report, item, value)`` text rows.
     """
     root = output_dir or output_root(spark, "applicant_reports_run", source_dir)
     raw_path = write_output(applicant_rows(read_source_tables(spark, source_dir)), f"{root}/raw")
     raw = spark.read.parquet(raw_path)
-    clean = keep_passing(raw)
+    clean = spark.read.schema(raw.schema).parquet(write_output(keep_passing(raw), f"{root}/clean"))
+    register_views(raw, clean)
     parts = [
         _long("orientation_counts", reports.orientation_counts_of(clean), ["ORIENTACAO_SEXUAL"], ["n"]),
         _long("email_count_range", reports.email_count_range_of(clean), [], ["min_value", "max_value"]),

@@ -119,19 +119,14 @@ def measure_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary_stats_of(raw_rows(spark, source_dir))
 
 
-def _counts(df: DataFrame, measures: tuple[str, ...]) -> DataFrame:
-    found = measures_long(df, measures).groupBy("column_name").agg(F.count("v").alias("n"))
-    return _every_measure(found, measures).select("column_name", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
-
-
 def quantiles_of(df: DataFrame, measures: tuple[str, ...] = MEASURES, probabilities=QUARTILES) -> DataFrame:
     """Exact lower nearest-rank quartiles (always observed values) per measure."""
     found = exact_quantiles(long_values(df, measures), probabilities)
     names = ["p25", "p50", "p75"]
     pivoted = found.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("q") == F.lit(q), F.col("value"))).alias(nm) for q, nm in zip(probabilities, names)]
+        F.max("n").alias("n"), *[F.max(F.when(F.col("q") == F.lit(q), F.col("value"))).alias(nm) for q, nm in zip(probabilities, names)]
     )
-    return _counts(df, measures).join(F.broadcast(pivoted), "column_name", "left").select("column_name", "n", *names)
+    return _every_measure(pivoted, measures).select("column_name", F.coalesce(F.col("n"), F.lit(0)).alias("n"), *names)
 
 
 def measure_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

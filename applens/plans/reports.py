@@ -39,7 +39,7 @@ from applens.plans.applicants import (
 )
 from applens.schema import BASIC, CATEGORY, EMPLOYMENT, HOUSEHOLD, INCOME as INCOME_TABLE, KEY, LOAD_TS, REGIONAL, TABLES, TARGET
 from applens.sources.tables import read_source_tables
-from applens.sources.output import output_root, write_output
+from applens.sources.output import output_root, write_output, written_once
 
 # Report thresholds.
 HIGH_INCOME = 10000.0
@@ -606,4 +606,5 @@ def top_income_applicants_of(clean: DataFrame, k: int = 100) -> DataFrame:
 
 def top_income_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 clean rows with the highest estimated income, ties at the boundary kept."""
-    return top_income_applicants_of(clean_rows(spark, source_dir))
+    clean = clean_rows(spark, source_dir).select(KEY, INCOME, TARGET, PARTNER)
+    return top_income_applicants_of(written_once(clean, "top_income_applicants"))

@@ -96,6 +96,12 @@ def write_output(
     return target
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the job's default folder and read back, so that later passes do not compute it again."""
+    path = write_output(df, output_root(df.sparkSession, job))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest finished version of an output, or None."""
     jvm = spark.sparkContext._jvm
