@@ -1,10 +1,11 @@
-"""Document quality by co-training two views.
+"""Document quality and toxicity by co-training two views.
 
 One classifier sees the words of a text, the other only its metadata (source,
 language, length, line and symbol shares). Both start from the labelled
 documents. In every round each labels the unlabelled documents it is sure of
 and hands them to the other. Their probabilities are then calibrated on
-labelled documents kept aside, and combined to score every document.
+labelled documents kept aside, and combined to score every document. Quality
+and toxicity are learned apart: a well-written text can be toxic.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 
 from applens.llm.common import split_words, text_batches, word_keys
 
-WIDTH = 1 << 14
+WIDTH = 1 << 16
+TARGETS = ("quality", "toxic")
 Rows = tuple[np.ndarray, np.ndarray, np.ndarray]  # feature numbers, values, starts (with the end)
 
 
 def text_view(texts) -> Rows:
-    """Hashed words of each text; values make every text the same length."""
-    words = [[b"", *w] for w in split_words(texts)]
+    """Hashed words and word beginnings of each text; values make every text the same length."""
+    words = [[b"", *w, *(b"5" + x[:5] for x in w if len(x) > 5), *(b"7" + x[:7] for x in w if len(x) > 7)] for w in split_words(texts)]
     keys, starts = word_keys(words)
     owner = np.repeat(np.arange(len(words)), np.diff(starts))
     cells, count = np.unique(owner * WIDTH + (keys % np.uint64(WIDTH)).astype(np.int64), return_counts=True)
@@ -60,9 +62,21 @@ def _take(rows: Rows, keep: np.ndarray) -> Rows:
 
 
 def fit(rows: Rows, target: np.ndarray, weight: np.ndarray, rounds: int = 120, decay: float = 1e-4) -> np.ndarray:
-    """Logistic regression by full-batch Adagrad; both classes weigh the same."""
+    """Logistic regression by full-batch Adagrad; both classes weigh the same.
+
+    A feature counts by how far its share of positive rows is from chance, so a
+    few telling words stand out in a long text.
+    """
     which, value, starts = rows
-    owner = np.repeat(np.arange(len(target)), np.diff(starts))
+    owner = np.repeat(np.arange(len(target), dtype=np.int32), np.diff(starts))
+    seen, share = np.bincount(which, minlength=WIDTH), (target > 0.5).mean()
+    surplus = np.bincount(which, target[owner] > 0.5, WIDTH) - share * seen
+    telling = np.clip(np.abs(surplus) / np.sqrt(share * (1 - share) * seen + 1) - 2, 0, 10)
+    telling[seen == len(target)] = 1  # the constant
+    used = telling[which] > 0
+    which, value, owner = which[used], value[used], owner[used]
+    value = value * telling[which]
+    rows = which, value, np.searchsorted(owner, np.arange(len(target) + 1))
     weight = weight / np.where(target > 0.5, (weight * (target > 0.5)).sum(), (weight * (target <= 0.5)).sum()) / 2
     weights, square = np.zeros(WIDTH), np.full(WIDTH, 1e-12)
     for _ in range(rounds):
@@ -70,7 +84,7 @@ def fit(rows: Rows, target: np.ndarray, weight: np.ndarray, rounds: int = 120, d
         slope = np.bincount(which, value * error[owner], WIDTH) + decay * weights / len(target)
         square += slope**2
         weights -= 0.5 * slope / np.sqrt(square)
-    return weights
+    return weights * telling
 
 
 def _calibrate(margin: np.ndarray, target: np.ndarray) -> tuple[float, float]:
@@ -104,61 +118,75 @@ def co_train(views: list[Rows], target: np.ndarray, rounds: int = 3, sure: float
 
 
 def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, unlabelled: int = 6000, most_chars: int = 50_000):
-    """Two calibrated classifiers from at most about ``labelled`` + ``unlabelled`` documents, chosen by hash.
+    """Calibrated classifiers from at most about ``labelled`` + ``unlabelled`` documents, chosen by hash.
 
-    ``labels`` holds doc_id and quality (0 or 1); rows with nulls are not used.
-    None when the labels have a single class.
+    ``labels`` holds doc_id, quality and, if known, toxic (0 or 1, or null).
+    Returns the prior log-odds and both views' classifiers for each of
+    ``TARGETS``, without those whose labels have a single class; None if none is left.
     """
-    marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
+    given = [F.max(name if name in labels.columns else F.lit(None)).cast("double").alias(name) for name in TARGETS]
+    marks = labels.where("doc_id is not null").groupBy("doc_id").agg(*given).withColumn("labelled", F.coalesce(*TARGETS).isNotNull())
     usable = docs.where(F.length("text").between(1, most_chars)).select("doc_id", "text", "source", "lang")
     joined = usable.join(marks, "doc_id", "left")
-    with_label, without = joined.agg(F.count("quality"), F.count_if(F.col("quality").isNull())).first()
-    share = F.when(F.col("quality").isNull(), unlabelled / max(without, 1)).otherwise(labelled / max(with_label, 1))
+    marked = F.coalesce("labelled", F.lit(False))
+    with_label, without = joined.agg(F.count_if(marked), F.count_if(~marked)).first()
+    share = F.when(marked, labelled / max(with_label, 1)).otherwise(unlabelled / max(without, 1))
     sample = joined.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
 
     def view(frames):
         for frame in frames:
             pairs = [text_view(frame["text"]), metadata_view(frame)]
-            cut = [[part[s:e] for s, e in zip(starts[:-1], starts[1:])] for which, value, starts in pairs for part in (which, value)]
-            yield pd.DataFrame(dict(zip(("w0", "v0", "w1", "v1"), cut))).assign(doc_id=frame["doc_id"].to_numpy(), quality=frame["quality"].to_numpy(float))
-
-    rows = sample.mapInPandas(view, "w0 array<int>, v0 array<float>, w1 array<int>, v1 array<float>, doc_id long, quality double").toPandas()
+            cut = [
+                [part[s:e].tobytes() for s, e in zip(starts[:-1], starts[1:])]
+                for which, value, starts in pairs for part in (which.astype("<i4"), value.astype("<f4"))
+            ]
+            yield pd.DataFrame(dict(zip(("w0", "v0", "w1", "v1"), cut))).assign(
+                doc_id=frame["doc_id"].to_numpy(), **{name: frame[name].to_numpy(float) for name in TARGETS})
+
+    rows = sample.mapInPandas(view, "w0 binary, v0 binary, w1 binary, v1 binary, doc_id long, quality double, toxic double").toPandas()
     rows = rows.sort_values("doc_id").reset_index(drop=True)
-    target = rows["quality"].to_numpy(float)
-    if len(set(target[~np.isnan(target)])) < 2:
+    targets = {name: rows[name].to_numpy(float) for name in TARGETS if rows[name].nunique() > 1}
+    if not targets:
         return None
-    views = [
-        (np.concatenate(rows[f"w{i}"]), np.concatenate(rows[f"v{i}"]).astype(float), np.concatenate([[0], np.cumsum(rows[f"w{i}"].str.len())]))
-        for i in (0, 1)
-    ]
-    return co_train(views, target)
+    views = []
+    for i in (0, 1):
+        which, value = rows.pop(f"w{i}"), rows.pop(f"v{i}")
+        starts = np.concatenate([[0], np.cumsum([len(w) // 4 for w in which])])
+        views.append((np.frombuffer(b"".join(which), "<i4"), np.frombuffer(b"".join(value), "<f4"), starts))
+    means = {name: np.nanmean(target) for name, target in targets.items()}
+    return {name: (float(np.log(means[name] / (1 - means[name]))), co_train(views, target)) for name, target in targets.items()}
 
 
 def score(docs: DataFrame, models) -> DataFrame:
-    """``docs`` with text_score, metadata_score, quality_score (0 to 1) and keep (quality_score of 0.5 or more).
+    """``docs`` with text_score, metadata_score, quality_score, toxicity_score (0 to 1) and keep.
 
-    The combined score adds up both views' log-odds and halves the sum. Null and
-    empty texts score 0 and are not kept. Without models all other documents
-    score 0.5.
+    Documents of a quality_score of 0.5 or more and a toxicity_score below 0.5
+    are kept. Both add up the two views' log-odds and take off the prior, which
+    each view holds; text_score and metadata_score are the views' own for
+    quality. Null and empty texts score 0 and are not kept. Where nothing was
+    learned, all other documents have a quality of 0.5 and a toxicity of 0.
     """
-    names = ("text_score", "metadata_score", "quality_score")
+    names = ("text_score", "metadata_score", "quality_score", "toxicity_score")
     kept = docs.drop(*names, "keep")
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    @F.pandas_udf("text_score double, metadata_score double, quality_score double")
+    @F.pandas_udf("text_score double, metadata_score double, quality_score double, toxicity_score double")
     def rate(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.DataFrame:
         frame, out = pd.DataFrame({"text": text, "source": source, "lang": lang}), []
         for part in text_batches([frame]):
-            odds = [np.clip(slope * margins(view, weights) + offset, -30, 30)
-                    for view, (weights, slope, offset) in zip((text_view(part["text"]), metadata_view(part)), shared.value)]
-            out.append(pd.DataFrame({name: 1 / (1 + np.exp(-x)) for name, x in zip(names, (*odds, sum(odds) / 2))}))
+            views, unknown = (text_view(part["text"]), metadata_view(part)), np.zeros(len(part))
+            odds = {"quality": [unknown] * 3, "toxic": [unknown - np.inf] * 3}
+            for name, (prior, pair) in shared.value.items():
+                own = [slope * margins(view, weights) + offset for view, (weights, slope, offset) in zip(views, pair)]
+                odds[name] = [np.clip(x, -30, 30) for x in (*own, sum(own) - prior)]
+            out.append(pd.DataFrame({name: 1 / (1 + np.exp(-x)) for name, x in zip(names, (*odds["quality"], odds["toxic"][2]))}))
         return pd.concat(out) if out else pd.DataFrame({name: [] for name in names}, dtype=float)
 
     if models is None:
-        rated = F.struct(*(F.lit(0.5).alias(name) for name in names))
+        rated = F.struct(*(F.lit(value).alias(name) for name, value in zip(names, (0.5, 0.5, 0.5, 0.0))))
     else:
         rated = rate("text", F.col("source").cast("string"), F.col("lang").cast("string"))
     filled = F.coalesce(F.length("text") > 0, F.lit(False))
     scored = kept.withColumn("_rated", rated)
     scored = scored.select(*(scored[c] for c in kept.columns), *(F.when(filled, F.col("_rated")[n]).otherwise(0.0).alias(n) for n in names))
-    return scored.withColumn("keep", F.col("quality_score") >= 0.5)
+    return scored.withColumn("keep", (F.col("quality_score") >= 0.5) & (F.col("toxicity_score") < 0.5))

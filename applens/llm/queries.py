@@ -42,7 +42,7 @@ def token_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs = _table(spark, corpus_dir, "documents")
     models = quality.train(docs, _table(spark, corpus_dir, "labels"))
-    return quality.score(docs, models).select("doc_id", "text_score", "metadata_score", "quality_score", "keep")
+    return quality.score(docs, models).select("doc_id", "text_score", "metadata_score", "quality_score", "toxicity_score", "keep")
 
 
 def repeated_text_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -141,6 +141,21 @@ def test_quality(spark):
     assert quality.train(frame, labels.where("quality = 1")) is None
 
 
+def test_toxic_documents_are_not_kept(spark):
+    """Invented texts of good quality; a fifth of them holds one insult among many words."""
+    draw = np.random.default_rng(8)
+    rows = []
+    for i in range(600):
+        words = [f"word{n}" for n in draw.integers(0, 300, 80)]
+        if i % 5 == 0:
+            words[draw.integers(0, 80)] = "scoundrel"
+        rows.append((i, " ".join(words) if i % 7 else "## $$ || " * 20, "en", "a"))
+    frame = spark.createDataFrame(rows, DOCS)
+    labels = frame.where("doc_id < 400").selectExpr("doc_id", "int(doc_id % 7 > 0) quality", "int(text like '%scoundrel%') toxic")
+    scored = quality.score(frame, quality.train(frame, labels)).where("doc_id >= 400").collect()
+    assert all(r.keep == (r.doc_id % 7 > 0 and r.doc_id % 5 > 0) for r in scored)
+
+
 def test_near_vectors_and_nearest(spark):
     draw = np.random.default_rng(5)
     data = draw.standard_normal((300, 8))
