@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from applens.llm.common import stage
 from applens.llm.near_vectors import usable
 
 
@@ -87,7 +88,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, list_size: in
         return wide.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
 
     result = "query_id long, rank int, vec_id long, score double"
-    points, asked = clean(vectors), clean(queries).distinct()
+    points = clean(stage(vectors.select("vec_id", "embedding").distinct(), "vectors"))
+    asked = clean(queries).distinct()
     square = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)
     count, longest = points.agg(F.count("*"), F.max(F.sqrt(square))).first()
     if not count:

@@ -181,6 +181,15 @@ def test_near_vectors_and_nearest(spark):
     assert hits >= 0.9 * 5 * 15 and {r.query_id for r in near} == set(range(0, 300, 20))
 
 
+def test_repeated_vectors_push_out_no_neighbour(spark):
+    data = np.random.default_rng(6).standard_normal((200, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    repeated = frame.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(9)))).drop("copy")
+    queries = frame.where("vec_id % 20 = 0")
+    once, often = ({tuple(r) for r in nearest.nearest(rows, queries, top=5).collect()} for rows in (frame, repeated))
+    assert len(once) == 50 and often == once
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
