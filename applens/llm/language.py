@@ -28,18 +28,24 @@ def _encoded(texts) -> tuple[np.ndarray, np.ndarray]:
 def train(labelled: DataFrame, order: int = 4, documents_per_language: int = 1500, most_chars: int = 20_000) -> dict[str, ContextTree]:
     """Byte-context trees from ``labelled`` (text, lang), by language.
 
-    Learns from about ``documents_per_language`` whole documents of each
-    language, chosen by a hash of the text, none longer than ``most_chars``
-    (all documents of a language that has only longer ones are passed over).
-    The bound keeps the trees small enough to send to every task; scoring has
-    no such bound. Rows with a null text or language are not used.
+    Learns from about ``documents_per_language`` documents of each language,
+    chosen by a hash of the text; texts longer than ``most_chars`` count as
+    several, cut at that length, and copies of a text as one. The bound keeps
+    the trees small enough to send to every task; scoring has no such bound.
+    Rows with a null text or language are not used.
     """
-    usable = labelled.where("text is not null and lang is not null").where(F.length("text").between(1, most_chars))
-    sizes = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    usable = labelled.where("lang is not null and length(text) > 0").select(
+        "lang", "text", F.xxhash64("text").alias("key"), F.ceil(F.length("text") / most_chars).cast("int").alias("pieces")
+    )
+    distinct = usable.groupBy("lang", "key").agg(F.max("pieces").alias("pieces"))
+    sizes = {r.lang: r.n for r in distinct.groupBy("lang").agg(F.sum("pieces").alias("n")).collect()}
     if not sizes:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, documents_per_language / n))))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = F.filter(F.sequence(F.lit(0), F.col("pieces") - 1),
+                      lambda i: F.pmod(F.xxhash64("key", i), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    cut = F.transform(chosen, lambda i: F.struct(i.alias("piece"), F.col("text").substr(i * most_chars + 1, F.lit(most_chars)).alias("text")))
+    sample = usable.select("lang", "key", F.inline(cut)).dropDuplicates(["lang", "key", "piece"])
 
     def count(frames):
         for frame in frames:

@@ -93,6 +93,17 @@ def test_languages(docs):
     assert {r.lang_pred for r in language.predict(docs, {}).collect()} == {"und"}
 
 
+def test_languages_of_long_or_copied_texts_are_learned(spark):
+    """Invented texts: one language has a single long text, the other only copies of one text."""
+    long, copied = "der hund und die katze " * 2000, "the dog and the cat"
+    frame = spark.createDataFrame([(long, "de")] + [(copied, "en")] * 300, "text string, lang string")
+    for bound in (3, 1500):
+        trees = language.train(frame, documents_per_language=bound)
+        assert set(trees) == {"de", "en"}
+    asked = spark.createDataFrame([("die katze",), ("the cat",)], "text string")
+    assert [r.lang_pred for r in language.predict(asked, trees).collect()] == ["de", "en"]
+
+
 def test_source_mix(docs):
     mixed = mixing.mix_sources(docs, mixing.word_count(), mixing.letter_share())
     rows = mixed.collect()
