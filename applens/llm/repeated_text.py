@@ -1,9 +1,9 @@
 """Remove text that repeats across documents, by line and sentence hashing.
 
 Units are lines, cut further at sentence ends. Their normalised text (lower
-case, no ASCII punctuation, single spaces) is hashed; the first occurrence by
-document and place is kept. Repeats that follow each other in a document form one
-passage, removed if it is long enough, with its offsets in the original text.
+case, no ASCII punctuation, single spaces) is hashed in overlapping stretches of
+neighbouring units; the first occurrence by document and place is kept. Repeated
+stretches that touch form one passage, with its offsets in the original text.
 """
 
 from __future__ import annotations
@@ -23,22 +23,42 @@ _UNIT = re.compile(r"[^\n.!?]*(?:[.!?](?!\s)[^\n.!?]*)*[.!?]?")
 _BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def units(text: str, least_words: int = 5) -> list[tuple[int, int, int, int, bytes, bool]]:
-    """(number, start, end, words, digest, seen before in this text) of every unit that has a word.
+def units(text: str, least_words: int = 3) -> list[tuple[int, int, list[bytes]]]:
+    """(start, end, words) of every unit that has a word.
 
-    Sentences of fewer than ``least_words`` words go on into the next one of their line.
+    Neighbouring sentences of fewer than ``least_words`` words on one line are taken together.
     """
-    found, seen, words, start = [], set(), [], 0
+    found, held, start, end = [], [], 0, 0
     for match in _UNIT.finditer(text):
-        if not words:
+        words = match[0].lower().encode("utf-8", "replace").translate(_BLANKS).split()
+        if held and len(words) >= least_words:
+            found.append((start, end, held))
+            held = []
+        if not held:
             start = match.start()
-        words += match[0].lower().encode("utf-8", "replace").translate(_BLANKS).split()
-        end = match.end()
-        if words and (len(words) >= least_words or end == len(text) or text[end] == "\n"):
-            digest = xxhash.xxh3_128_digest(b" ".join(words))
-            found.append((len(found), start, end, len(words), digest, digest in seen))
-            seen.add(digest)
-            words = []
+        held, end = held + words, match.end()
+        if held and (len(held) >= least_words or end == len(text) or text[end] == "\n"):
+            found.append((start, end, held))
+            held = []
+    return found
+
+
+def stretches(text: str, least_words: int) -> list[tuple[int, int, int, int, bytes, bool]]:
+    """(start, end, first word, next word, digest, seen before in this text) of the shortest stretches of ``least_words`` words.
+
+    A stretch is made of whole units. One begins and one ends at every unit, so
+    the stretches inside a longer passage cover all of it, whatever precedes it.
+    """
+    parts = units(text)
+    words = [word for *_, own in parts for word in own]
+    at = np.cumsum([0, *(len(own) for *_, own in parts)])
+    last = np.searchsorted(at, at[:-1] + least_words)
+    first = np.searchsorted(at, at[1:] - least_words, "right") - 1
+    spans = {(i, j) for i, j in enumerate(last.tolist()) if j < len(at)} | {(i, j + 1) for j, i in enumerate(first.tolist()) if i >= 0}
+    found, seen, at = [], {}, at.tolist()
+    for i, j in sorted(spans):
+        digest = xxhash.xxh3_128_digest(b" ".join(words[at[i] : at[j]]))
+        found.append((parts[i][0], parts[j - 1][1], at[i], at[j], digest, seen.setdefault(digest, at[j]) <= at[i]))
     return found
 
 
@@ -47,27 +67,29 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
 
     Returns doc_id, start, end (code points, end exclusive), n_words and
     first_doc_id, the smallest id of a document that keeps a part of the
-    passage. Passages stay when their units of five words or more hold fewer than
-    ``least_words`` words in all: common phrases repeat by chance. Null and empty texts and rows without a doc_id have none. Rows
-    that repeat a doc_id rank equal, so none of them loses text to another.
+    passage. A passage holds ``least_words`` words or more that follow each
+    other in one earlier place as well: common phrases repeat by chance. Null
+    and empty texts and rows without a doc_id have none. Rows that repeat a
+    doc_id rank equal, so none of them loses text to another.
     """
     def cut(frames):
         for part in text_batches(frames):
-            rows = [(i, *unit) for i, text in zip(part["doc_id"], part["text"]) for unit in units(text)]
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "start", "end", "words", "digest", "again"])
+            rows = [(i, *stretch) for i, text in zip(part["doc_id"], part["text"]) for stretch in stretches(text, least_words)]
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "word", "next", "digest", "again"])
 
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = stage(texts.mapInPandas(cut, "doc_id long, n int, start int, end int, words int, digest binary, again boolean"), "units")
-    # Written, so that the join deals both sides anew and adaptive execution can split a frequent unit over tasks.
-    first = stage(found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "first-units")
+    found = stage(texts.mapInPandas(cut, "doc_id long, start int, end int, word int, next int, digest binary, again boolean"), "stretches")
+    # Written, so that the join deals both sides anew and adaptive execution can split a frequent stretch over tasks.
+    first = stage(found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "first-stretches")
     repeats = found.join(first, "digest").where("again or doc_id > first")
-    by_place = Window.partitionBy("doc_id").orderBy("n")
-    run = repeats.withColumn("run", F.col("n") - F.dense_rank().over(by_place))
-    passages = run.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min("first").alias("first_doc_id"),
-        F.sum(F.when(F.col("words") >= 5, F.col("words"))).alias("telling")
+    by_place = Window.partitionBy("doc_id").orderBy("word", "next")
+    reached = F.max("next").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    apart = repeats.withColumn("apart", F.coalesce(F.col("word") > reached, F.lit(False)).cast("int"))
+    passages = apart.withColumn("run", F.sum("apart").over(by_place)).groupBy("doc_id", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("next") - F.min("word")).cast("long").alias("n_words"),
+        F.min("first").alias("first_doc_id"),
     )
-    return passages.where(F.col("telling") >= least_words).select("doc_id", "start", "end", "n_words", "first_doc_id")
+    return passages.select("doc_id", "start", "end", "n_words", "first_doc_id")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

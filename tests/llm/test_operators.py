@@ -138,6 +138,16 @@ def test_common_words_are_no_passage(spark):
     assert repeated_text.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize(("size", "end"), [(3, "\n"), (4, ". ")])
+def test_passage_of_short_units(spark, size, end):
+    """Invented lists of short lines or sentences, after different beginnings."""
+    words = LONG.split()
+    body = end.join(" ".join(words[i : i + size]) for i in range(0, 60, size))
+    rows = [(1, f"Something else{end}{body}"), (2, f"Now{end}{body}")]
+    passages = repeated_text.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, rows[1][1][r.start : r.end].strip(), r.n_words) for r in passages] == [(2, body, 60)]
+
+
 def test_passage_repeated_in_one_text(spark):
     passages = repeated_text.repeated_passages(spark.createDataFrame([(1, f"{LONG}\nsomething else\n{LONG}")], "doc_id long, text string"))
     assert [(r.start, r.end, r.first_doc_id) for r in passages.collect()] == [(len(LONG) + 16, 2 * len(LONG) + 16, 1)]
