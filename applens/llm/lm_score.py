@@ -5,17 +5,15 @@ predicted from the longest context that knows it:
 
 1. what the same word was followed by earlier in this text,
 2. the words this text has used so far (both adapt while the text is read),
-3. all words of the training texts,
-4. the word's bytes, one by one, in a byte-context tree learned from those
-   words (:mod:`applens.llm.byte_model`).
+3. the training texts: half by how often they have the word, half by its bytes,
+   one by one, in a byte-context tree (:mod:`applens.llm.byte_model`).
 
-Every level leaves an estimated escape chance to the next. Byte contexts begin
-with the word, so a word is spelled out once for the whole corpus, however
-often it occurs.
+The first levels leave an estimated escape chance to the next. Byte contexts
+run across word borders, so the tree knows what follows what.
 
-Words are counted per batch of texts, joined by Spark, and each batch gets back
-only figures for words it holds: no task and not the driver ever needs the
-whole vocabulary.
+Words and byte contexts are counted per batch of texts, joined by Spark, and
+each batch gets back only figures for those it holds: no task and not the
+driver ever needs the whole vocabulary or tree.
 """
 
 from __future__ import annotations
@@ -64,26 +62,29 @@ def _count_batches(most_chars: int):
     return run
 
 
-def _spelling(words) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of the words, each closed by a space, and where each begins."""
-    starts = np.zeros(len(words) + 1, np.int64)
-    np.cumsum([len(w) + 1 for w in words], out=starts[1:])
-    return np.frombuffer(b"".join(bytes(w) + b" " for w in words), np.uint8), starts
+def _spelling(row, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Grams of a batch's texts, their words each closed by a space, and where each word begins."""
+    closed, codes = [bytes(w) + b" " for w in row.words], _unpacked(row.codes)
+    starts = np.concatenate([[0], np.cumsum(np.array([len(w) for w in closed])[codes])])
+    texts = starts[np.concatenate([[0], np.cumsum(np.asarray(row.lengths, np.int64))])]
+    return grams(np.frombuffer(b"".join([closed[c] for c in codes]), np.uint8), positions(texts), order), starts
 
 
-def _spelled_out(words: DataFrame, order: int) -> DataFrame:
-    """``words`` (bucket, word, n) with the log10 probability of their spelling."""
+def _gram_prices(batches: DataFrame, order: int) -> DataFrame:
+    """log10 probability (cost) of every gram of each batch, learned from texts that are not held out."""
 
-    def count(part: pd.DataFrame) -> pd.DataFrame:
-        data, starts = _spelling(part["word"])
-        keys, which = np.unique(grams(data, positions(starts), order), return_inverse=True)
-        weight = np.bincount(which, np.repeat(part["n"].to_numpy(float), np.diff(starts)))
-        return pd.DataFrame({"bucket": part["bucket"].iloc[0], "gram": keys, "n": weight.astype(np.int64)})
+    def count(frames):
+        for frame in frames:
+            for row in frame.itertuples():
+                found, starts = _spelling(row, order)
+                learned = np.repeat(np.repeat(~np.asarray(row.held_out, bool), row.lengths), np.diff(starts))
+                keys, which = np.unique(found, return_inverse=True)
+                yield pd.DataFrame({"batch": row.batch, "gram": keys, "n": np.bincount(which, learned).astype(np.int64)})
 
-    wanted = stage(words.groupBy("bucket").applyInPandas(count, "bucket int, gram long, n long"), "grams")
+    wanted = stage(batches.mapInPandas(count, "batch long, gram long, n long"), "grams")
     ending = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
-    counted = stage(wanted.groupBy("gram").agg(F.sum("n").alias("n")).repartition(parallelism(words.sparkSession), ending),
-                    "tree").repartition(parallelism(words.sparkSession), ending)
+    counted = stage(wanted.groupBy("gram").agg(F.sum("n").alias("n")).repartition(parallelism(batches.sparkSession), ending),
+                    "tree").repartition(parallelism(batches.sparkSession), ending)
     pair = F.col("gram").bitwiseAND(0xFFFF)
     rows = counted.groupBy(pair.alias("gram")).agg(F.sum("n").alias("n")).toPandas()
     pairs = pair_counts(rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(float))
@@ -107,20 +108,7 @@ def _spelled_out(words: DataFrame, order: int) -> DataFrame:
             tree = ContextTree(part["gram"].to_numpy(), part["n"].to_numpy(), order, pairs, tallies)
             yield pd.DataFrame({"gram": part["gram"], "cost": tree.log10(part["gram"].to_numpy())})
 
-    prices = wanted.select("bucket", "gram").join(counted.mapInPandas(price, "gram long, cost double"), "gram")
-
-    def spell(part: pd.DataFrame, costs: pd.DataFrame) -> pd.DataFrame:
-        data, starts = _spelling(part["word"])
-        costs = costs.sort_values("gram")
-        at = np.searchsorted(costs["gram"].to_numpy(), grams(data, positions(starts), order))
-        return pd.DataFrame({
-            "word": part["word"], "n": part["n"],
-            "spelled": np.add.reduceat(costs["cost"].to_numpy()[at], starts[:-1]),
-        })
-
-    return words.groupBy("bucket").cogroup(prices.groupBy("bucket")).applyInPandas(
-        spell, "word binary, n long, spelled double"
-    )
+    return wanted.select("batch", "gram").join(counted.mapInPandas(price, "gram long, cost double"), "gram")
 
 
 def read_along(codes: np.ndarray, lengths: np.ndarray, chance: np.ndarray) -> np.ndarray:
@@ -172,37 +160,31 @@ def score(docs: DataFrame, order: int = 5, batch_chars: int = 6_000_000) -> Data
         "batch", "at", F.col("w.words").alias("word"), F.col("w.trained").alias("n")
     )
     counted = stage(held.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    size, distinct, once, every = counted.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count("*")
-    ).first()
-    bucket = F.pmod(F.xxhash64("word"), F.lit(every // 200_000 + 1)).cast("int")
+    size, distinct, every = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count("*")).first()
     if not every:
         return source.select(
             F.col("id").alias("doc_id"), "held_out", *(F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known", "train_tokens")),
             F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"),
         )
-    known = stage(_spelled_out(counted.withColumn("bucket", bucket), order), "spelled")
     figures = (
-        held.select("batch", "at", "word").join(known, "word")
-        .groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("at", "n", F.col("spelled").cast("float").alias("spelled")))).alias("f"))
-        .select("batch", F.col("f.n").alias("n"), F.col("f.spelled").alias("spelled"))
+        held.select("batch", "at", "word").join(counted, "word")
+        .groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("at", "n"))).alias("f")).select("batch", F.col("f.n").alias("n"))
     )
-    escape = (once + 1) / (size + 2)
 
-    def run(frames):
-        for frame in frames:
-            for row in frame.itertuples():
-                codes, lengths = _unpacked(row.codes), np.asarray(row.lengths, np.int64)
-                n, spelled = np.asarray(row.n, float), np.asarray(row.spelled, float)
-                chance = escape * 10.0 ** np.maximum(spelled, -290) + (1 - escape) * n / max(size, 1)
-                total = lambda values: np.add.reduceat(values, np.cumsum(lengths) - lengths)
-                yield pd.DataFrame({
-                    "doc_id": pd.array(list(row.ids), "Int64"), "held_out": np.asarray(row.held_out, bool),
-                    "n_tokens": lengths, "n_known": total((n > 0).astype(np.int64)[codes]), "train_tokens": size,
-                    "base_score": total(np.log10((n + 1) / (size + distinct + 1))[codes]),
-                    "score": total(read_along(codes, lengths, chance[codes])),
-                })
-
-    return batches.select("batch", "ids", "held_out", "lengths", "codes").join(figures, "batch").mapInPandas(
+    def run(texts: pd.DataFrame, prices: pd.DataFrame) -> pd.DataFrame:
+        row, prices = next(texts.itertuples()), prices.sort_values("gram")
+        codes, lengths, n = _unpacked(row.codes), np.asarray(row.lengths, np.int64), np.asarray(row.n, float)
+        found, starts = _spelling(row, order)
+        spelled = np.add.reduceat(prices["cost"].to_numpy()[np.searchsorted(prices["gram"].to_numpy(), found)], starts[:-1])
+        chance = (10.0 ** np.maximum(spelled, -290) + (n / max(size, 1))[codes]) / 2
+        total = lambda values: np.add.reduceat(values, np.cumsum(lengths) - lengths)
+        return pd.DataFrame({
+            "doc_id": pd.array(list(row.ids), "Int64"), "held_out": np.asarray(row.held_out, bool),
+            "n_tokens": lengths, "n_known": total((n > 0).astype(np.int64)[codes]), "train_tokens": size,
+            "base_score": total(np.log10((n + 1) / (size + distinct + 1))[codes]),
+            "score": total(read_along(codes, lengths, chance)),
+        })
+
+    return batches.drop("trained").join(figures, "batch").groupBy("batch").cogroup(_gram_prices(batches, order).groupBy("batch")).applyInPandas(
         run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

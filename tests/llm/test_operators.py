@@ -85,6 +85,16 @@ def test_language_model_learns_from_the_text_itself(docs, spark):
     assert row.score > row.base_score / 2
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    """Invented texts of short words in a fixed order: the same words shuffled are less likely."""
+    words = [a + b for a in "abcdefgh" for b in "klmnopq"]
+    rows = [(i, " ".join(words[i:] + words[:i]), False) for i in range(40)]
+    rows += [(50, " ".join(words), True), (51, " ".join(np.random.default_rng(9).permutation(words)), True)]
+    scored = {r.doc_id: r for r in lm_score.score(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert scored[50].base_score == pytest.approx(scored[51].base_score)
+    assert scored[50].score > scored[51].score + 10
+
+
 def test_languages(docs):
     trees = language.train(docs)
     assert set(trees) == {"de", "en"}
