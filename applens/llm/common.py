@@ -6,7 +6,7 @@ import itertools
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from applens.sources.output import new_version_path, shared_dir
@@ -119,6 +119,50 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def whole_vectors(vectors: DataFrame, scale: int, shift: int = 0) -> DataFrame:
+    """Ids and vectors (vec_id, x) with every component c as the whole number floor(scale * c) + shift.
+
+    Vectors that are null or hold null or non-finite components are left out.
+    Vectors shorter than the longest one count as ending in zeros.
+    """
+    finite = F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < float("inf")))
+    kept = vectors.where(finite).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    width = kept.agg(F.max(F.size("embedding"))).first()[0] or 0
+    filled = F.concat("embedding", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("embedding")))
+    return kept.select("vec_id", F.transform(filled, lambda c: F.floor(c.cast("double") * scale) + F.lit(shift).cast("long")).alias("x"))
+
+
+def outer_sums(df: DataFrame, rows_of, width: int) -> np.ndarray:
+    """Sum of the outer products of all rows that ``rows_of`` makes of matrices of ``df.x``, ``width`` numbers each."""
+
+    def add(frames):
+        total = np.zeros((width, width))
+        for frame in frames:
+            if len(frame):
+                rows = rows_of(np.stack(frame["x"]))
+                total += rows.T @ rows
+        yield pd.DataFrame({"place": np.arange(width * width), "part": total.ravel()})
+
+    parts = df.select("x").mapInPandas(add, "place int, part double")
+    total = np.zeros(width * width)
+    for row in parts.groupBy("place").agg(F.sum("part").alias("part")).collect():  # width * width rows
+        total[row.place] = row.part
+    return total.reshape(width, width)
+
+
+def ranked(df: DataFrame, *order) -> DataFrame:
+    """``df`` with ``rank``, 1, 2, 3 and so on in the given order.
+
+    Rows are dealt to tasks in ranges and numbered there, so none gets them all.
+    """
+    placed = stage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranked")
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_rows"))  # one row per task
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return placed.join(F.broadcast(starts), "_range").withColumn("rank", place + F.col("_start")).drop("_range", "_start")
+
+
 def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """``df``, a written table of narrow rows, marked for broadcast while it has at most ``most_rows`` rows.
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applens.llm import (
-    bpe, language, lm_score, mixing, near_vectors, nearest, ngram_join, personal_data, quality, repeated_text,
+    bpe, importance, inner_product, language, lm_score, mixing, near_vectors, nearest, ngram_join, personal_data, quality,
+    repeated_text, whitening,
 )
 from applens.llm.common import held_out
 
@@ -94,3 +95,23 @@ def nearest_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The 20 nearest vectors to every vector whose id is divisible by 20."""
     vectors = _table(spark, corpus_dir, "embeddings")
     return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def whitened_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every vector on its 16 first principal components, one row per vector and component."""
+    white = whitening.whiten(_table(spark, corpus_dir, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    rows = white.select("vec_id", "n", "deviation", "identity_error", parts)
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def target_like_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Draw a tenth of the documents with 20 words or more, those worded like the benchmark first."""
+    drawn = importance.resample(_table(spark, corpus_dir, "documents"), _table(spark, corpus_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def largest_inner_products(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The 5 largest inner products of every vector whose id is divisible by 50."""
+    vectors = _table(spark, corpus_dir, "embeddings")
+    return inner_product.largest_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
