@@ -22,8 +22,11 @@ def coerce_numeric(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataF
 
 
 def typed_table(df: DataFrame, table: str) -> DataFrame:
-    """A source table bound by name: key, measures as numbers, category, load time."""
-    measures = list(TABLE_MEASURES[table])
-    rest = ([CATEGORY] if CATEGORY in df.columns else []) + [LOAD_TS[table]]
+    """A source table bound by name: key, measures as numbers, category, load time.
+
+    Columns that ``df`` lacks are left out, so a reader may pick those it needs.
+    """
+    measures = [m for m in TABLE_MEASURES[table] if m in df.columns]
+    rest = [c for c in (CATEGORY, LOAD_TS[table]) if c in df.columns]
     parsed = df.select(F.col(KEY), *[parse_decimal(m).alias(m) for m in measures], *[F.col(c) for c in rest])
     return parsed.select(F.col(KEY), *[finite(m).alias(m) for m in measures], *[F.col(c) for c in rest])

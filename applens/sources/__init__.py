@@ -3,6 +3,7 @@
 from applens.sources.tables import read_source_table, read_source_tables, source_path
 from applens.sources.csv import read_csv_table, write_csv_table
 from applens.sources.output import (
+    finished_versions,
     latest_version,
     mark_complete,
     new_version_path,
@@ -18,6 +19,7 @@ __all__ = [
     "source_path",
     "read_csv_table",
     "write_csv_table",
+    "finished_versions",
     "latest_version",
     "mark_complete",
     "new_version_path",

@@ -102,13 +102,13 @@ def written_once(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest finished version of an output, or None."""
+def finished_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all finished versions of an output, oldest first."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
-        return None
+        return []
     finished = []
     for status in fs.listStatus(hadoop_path):
         name = status.getPath().getName()
@@ -116,9 +116,12 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
             continue
         if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             finished.append(name)
-    if not finished:
-        return None
-    return f"{path.rstrip('/')}/{max(finished)}"
+    return [f"{path.rstrip('/')}/{name}" for name in sorted(finished)]
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished version of an output, or None."""
+    return next(reversed(finished_versions(spark, path)), None)
 
 
 def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from applens.schema import KEY, LOAD_TS, TABLE_TEXT_COLUMNS, TABLES
 from applens.sources.csv import read_csv_table
@@ -33,6 +34,16 @@ def read_files(spark: SparkSession, paths: list[str], table: str, fmt: str) -> D
     return spark.read.parquet(*paths)
 
 
+def listed_files(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Files of a source table: ``path``, and ``file``, which also tells size and time and so changes with the content.
+
+    Spark lists the files; none is opened.
+    """
+    place = os.path.join(source_dir, f"{table}.{source_format(spark, source_dir, table)}")
+    version = F.concat_ws("|", "path", "length", F.unix_micros("modificationTime"))
+    return spark.read.format("binaryFile").load(place).select("path", version.alias("file"))
+
+
 def read_source_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """One source table as delivered."""
     fmt = source_format(spark, source_dir, table)

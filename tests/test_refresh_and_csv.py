@@ -40,6 +40,21 @@ def test_refresh_counts_back_filled_rows(spark, small_dir, scratch):
         assert _counts(incremental_report_refresh(spark, delivery, f"{scratch}/state")) == full
 
 
+def test_refresh_reads_replaced_files_again(spark, small_dir, scratch):
+    """Every table is one file that each delivery replaces by a longer one."""
+    frames = {t: df.toPandas() for t, df in read_source_tables(spark, small_dir).items()}
+    delivery = os.path.join(scratch, "delivery")
+    os.makedirs(delivery)
+    seen = []
+    for share in (2, 1):
+        for t, rows in frames.items():
+            rows.iloc[: len(rows) // share].to_parquet(f"{delivery}/{t}.parquet", coerce_timestamps="us", index=False)
+        full = _counts(partner_outcome_counts(read_source_tables(spark, delivery)))
+        assert _counts(incremental_report_refresh(spark, delivery, f"{scratch}/state")) == full
+        seen.append(full)
+    assert seen[0] != seen[1]
+
+
 def test_csv_delivery_gives_the_same_report(spark, small_dir, scratch):
     frames = read_source_tables(spark, small_dir)
     for t in TABLES:
