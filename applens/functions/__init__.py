@@ -2,7 +2,7 @@
 
 from applens.functions.keys import key_is_well_formed, key_is_short, key_is_spaced, key_is_zero
 from applens.functions.number import NUMBER_PATTERN, number
-from applens.functions.time import utc_date, utc_hour, utc_month
+from applens.functions.time import instant, utc_date, utc_hour, utc_month
 
 __all__ = [
     "NUMBER_PATTERN",
@@ -11,6 +11,7 @@ __all__ = [
     "key_is_short",
     "key_is_spaced",
     "key_is_zero",
+    "instant",
     "utc_date",
     "utc_hour",
     "utc_month",

@@ -1,5 +1,6 @@
 """Jobs that write tables: typed raw rows, clean rows with a quarantine,
-de-duplicated source copies, a CSV round trip and the full reports run.
+de-duplicated source copies, a CSV round trip, and the full reports run from
+Parquet or CSV deliveries.
 
 Writes go through :func:`applens.sources.output.write_output`: each run adds a
 new version that readers see only once it is complete, so a rerun after a
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from applens.operators.rules import DEFAULT_RULES, Rule, broken_rules, keep_passing
 from applens.plans.applicants import applicant_rows, register_views, with_measure_array
 from applens.plans import profiles, reports
-from applens.schema import LOAD_TS, TABLES
+from applens.schema import CATEGORY, KEY, LOAD_TS, TABLES, TABLE_TEXT_COLUMNS, TARGET
 from applens.sources.csv import read_csv_table, write_csv_table
 from applens.sources.output import output_root, write_output
 from applens.sources.tables import read_source_tables
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 
 VALIDATION = "validation"
 BROKEN = "broken_rules"
+MALFORMED = "malformed_record"
 
 
 def applicant_raw_table_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -120,6 +122,59 @@ def csv_source_roundtrip(spark: SparkSession, source_dir: str, output_dir: str |
     return reduce(DataFrame.unionByName, results)
 
 
+def land_csv_delivery(spark: SparkSession, csv_dir: str, path: str) -> dict[str, DataFrame]:
+    """Store the five CSV tables of a delivery under ``path`` as Parquet, for all later reads.
+
+    Records that do not fit their table's header are kept apart, whole, and their
+    number per table is written as the table ``malformed``.
+    """
+    frames, counts = {}, []
+    for t in TABLES:
+        rows = read_csv_table(
+            spark, f"{csv_dir}/{t}.csv", [KEY, *TABLE_TEXT_COLUMNS[t], LOAD_TS[t]], [LOAD_TS[t]], malformed=MALFORMED
+        )
+        placed = rows.withColumn("fits", F.col(MALFORMED).isNull())
+        version = write_output(placed, f"{path}/{t}", partition_by=["fits"])
+        stored = spark.read.schema(placed.schema).parquet(version)
+        frames[t] = stored.where("fits").drop("fits", MALFORMED)
+        counts.append(stored.agg(F.count_if(~F.col("fits")).alias("records")).select(F.lit(t).alias("table_name"), "records"))
+    write_output(reduce(DataFrame.unionByName, counts).coalesce(1), f"{path}/malformed")
+    return frames
+
+
+def _values(report: str, df: DataFrame, text_key: str | None = None, key_a: str | None = None, key_b: str | None = None) -> DataFrame:
+    """One row per result row and column that is no key: the column's name as ``metric``, and its ``value``."""
+    keys = {"text_key": (text_key, "string"), "key_a": (key_a, "double"), "key_b": (key_b, "double")}
+    labels = [(F.col(c) if c else F.lit(None)).cast(kind).alias(name) for name, (c, kind) in keys.items()]
+    metrics = [c for c in df.columns if c not in (text_key, key_a, key_b)]
+    pairs = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in metrics]
+    return df.select(F.lit(report).alias("report"), *labels, F.inline(F.array(*pairs)))
+
+
+def csv_delivery_reports(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From five header CSV files to the written raw and clean tables, the eight reports and the mean profile.
+
+    ``csv_dir`` holds one CSV file or folder per source table. Writes, as new
+    versions under ``output_dir``, the delivered tables, the typed raw and clean
+    rows, the number of malformed records and the results, and names raw and clean
+    rows for SQL. Returns the results, one row per report row and value.
+    """
+    root = output_dir or output_root(spark, "csv_delivery_reports", csv_dir)
+    raw, clean = _raw_and_clean(land_csv_delivery(spark, csv_dir, f"{root}/delivered"), root)
+    results = [
+        _values("orientation_counts", reports.orientation_counts_of(clean), text_key=CATEGORY),
+        _values("email_count_range", reports.email_count_range_of(clean)),
+        _values("high_income_count", reports.high_income_count_of(clean)),
+        _values("welfare_count", reports.welfare_count_of(clean)),
+        _values("public_servant_household_share", reports.public_servant_household_share_of(clean)),
+        _values("idh_band_shares", reports.band_shares_of(clean), key_a="band_lo"),
+        _values("near_risk_high_income_count", reports.near_risk_high_income_count_of(clean)),
+        _values("partner_outcome_report", reports.partner_outcome_counts_of(clean), key_a=reports.PARTNER, key_b=TARGET),
+        _values("raw_column_means_profile", profiles.column_means_of(raw), text_key="column_name"),
+    ]
+    return spark.read.parquet(write_output(reduce(DataFrame.unionByName, results).coalesce(1), f"{root}/results"))
+
+
 def _long(report: str, df: DataFrame, item_cols: list[str], value_cols: list[str]) -> DataFrame:
     item = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in item_cols]) if item_cols else F.lit(None).cast("string")
     rows = [
@@ -133,6 +188,16 @@ def _long(report: str, df: DataFrame, item_cols: list[str], value_cols: list[str
     return df.select(F.inline(F.array(*rows)))
 
 
+def _raw_and_clean(frames: dict[str, DataFrame], root: str) -> tuple[DataFrame, DataFrame]:
+    """Raw and clean rows, written once under ``root`` and named for SQL."""
+    raw = applicant_rows(frames)
+    spark, columns = raw.sparkSession, raw.schema
+    raw = spark.read.schema(columns).parquet(write_output(raw, f"{root}/raw"))
+    clean = spark.read.schema(columns).parquet(write_output(keep_passing(raw), f"{root}/clean"))
+    register_views(raw, clean)
+    return raw, clean
+
+
 def applicant_reports_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Entry point: build raw and clean rows once, then run the eight reports and the profile.
 
@@ -141,10 +206,7 @@ def applicant_reports_run(spark: SparkSession, source_dir: str, output_dir: str
     Returns every report value as ``(report, item, value)`` text rows.
     """
     root = output_dir or output_root(spark, "applicant_reports_run", source_dir)
-    raw_path = write_output(applicant_rows(read_source_tables(spark, source_dir)), f"{root}/raw")
-    raw = spark.read.parquet(raw_path)
-    clean = spark.read.schema(raw.schema).parquet(write_output(keep_passing(raw), f"{root}/clean"))
-    register_views(raw, clean)
+    raw, clean = _raw_and_clean(read_source_tables(spark, source_dir), root)
     parts = [
         _long("orientation_counts", reports.orientation_counts_of(clean), ["ORIENTACAO_SEXUAL"], ["n"]),
         _long("email_count_range", reports.email_count_range_of(clean), [], ["min_value", "max_value"]),

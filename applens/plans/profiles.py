@@ -31,7 +31,7 @@ def measures_long(df: DataFrame, measures: tuple[str, ...] = MEASURES, keep: tup
     return df.select(*keep, F.inline(pairs))
 
 
-def _every_measure(found: DataFrame, measures: tuple[str, ...], by: tuple = ()) -> DataFrame:
+def every_measure(found: DataFrame, measures: tuple[str, ...], by: tuple = ()) -> DataFrame:
     """``found`` with a row for every measure (and every ``by`` value), even absent ones.
 
     The grid has one row per measure name (times the ``by`` values): its size
@@ -52,7 +52,7 @@ def _every_measure(found: DataFrame, measures: tuple[str, ...], by: tuple = ())
 def column_means_of(df: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """One row per measure: ``column_name`` and the mean of its non-null values."""
     found = measures_long(df, measures).groupBy("column_name").agg(F.avg("v").alias("mean"))
-    return _every_measure(found, measures).select("column_name", "mean")
+    return every_measure(found, measures).select("column_name", "mean")
 
 
 def factorized_means(frames: dict[str, DataFrame], rules=DEFAULT_RULES, measures: tuple[str, ...] = MEASURES) -> DataFrame:
@@ -102,7 +102,7 @@ def summary_stats_of(df: DataFrame, measures: tuple[str, ...] = MEASURES) -> Dat
         F.min("v").alias("min_value"),
         F.max("v").alias("max_value"),
     )
-    out = _every_measure(found, measures)
+    out = every_measure(found, measures)
     return out.select(
         "column_name",
         F.coalesce(F.col("n"), F.lit(0)).alias("n"),
@@ -126,7 +126,7 @@ def quantiles_of(df: DataFrame, measures: tuple[str, ...] = MEASURES, probabilit
     pivoted = found.groupBy("column_name").agg(
         F.max("n").alias("n"), *[F.max(F.when(F.col("q") == F.lit(q), F.col("value"))).alias(nm) for q, nm in zip(probabilities, names)]
     )
-    return _every_measure(pivoted, measures).select("column_name", F.coalesce(F.col("n"), F.lit(0)).alias("n"), *names)
+    return every_measure(pivoted, measures).select("column_name", F.coalesce(F.col("n"), F.lit(0)).alias("n"), *names)
 
 
 def measure_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def approx_quantiles_of(df: DataFrame, measures: tuple[str, ...] = MEASURES, acc
         F.count("v").alias("n"),
         F.percentile_approx("v", list(QUARTILES), accuracy).alias("q"),
     )
-    out = _every_measure(found, measures)
+    out = every_measure(found, measures)
     return out.select(
         "column_name",
         F.coalesce(F.col("n"), F.lit(0)).alias("n"),
@@ -207,7 +207,7 @@ def means_by_outcome_of(df: DataFrame, measures: tuple[str, ...] = MEASURES) ->
         .groupBy("column_name", "target")
         .agg(F.count("v").alias("n"), F.avg("v").alias("mean"))
     )
-    out = _every_measure(found, measures, by=("target", (0.0, 1.0)))
+    out = every_measure(found, measures, by=("target", (0.0, 1.0)))
     return out.select("column_name", "target", F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean")
 
 
@@ -224,7 +224,7 @@ def outcome_correlations_of(df: DataFrame, measures: tuple[str, ...] = MEASURES)
     varied = (F.min("v") < F.max("v")) & (F.min("_t") < F.max("_t"))
     r = F.try_divide(F.covar_pop("v", "_t"), F.stddev_pop("v") * F.stddev_pop("_t"))
     found = pairs.groupBy("column_name").agg(F.count("v").alias("n"), F.when(varied, r).alias("r"))
-    out = _every_measure(found, others)
+    out = every_measure(found, others)
     return out.select(
         "column_name",
         F.coalesce(F.col("n"), F.lit(0)).alias("n"),

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from applens.functions.keys import key_is_well_formed
 from applens.operators.stats import iterative_trim
+from applens.plans.applicants import raw_rows
+from applens.plans.builds import csv_delivery_reports
 from applens.plans.history import incremental_report_refresh
 from applens.plans.profiles import outcome_correlations_of, outlier_counts_of
 from applens.plans.reports import partner_outcome_counts
-from applens.schema import BASIC, LOAD_TS, TABLES
+from applens.schema import BASIC, LOAD_TS, MEASURES, TABLES
 from applens.sources.csv import write_csv_table
-from applens.sources.output import output_root
+from applens.sources.output import output_root, read_output
 from applens.sources.tables import read_source_tables
 from applens.streaming import hourly_loads_stream
 
@@ -71,6 +73,38 @@ def test_csv_keeps_line_breaks_in_text(spark, scratch):
     assert sorted(map(tuple, read_csv_table(spark, f"{scratch}/t.csv", ["a", "b"]).collect())) == rows
 
 
+def test_csv_files_split_unless_text_holds_line_breaks(spark, scratch):
+    from applens.sources.csv import has_line_breaks, read_csv_table
+
+    write_csv_table(spark.createDataFrame([(str(n), 'say "x", y') for n in range(5000)], "a string, b string").coalesce(1), f"{scratch}/plain.csv")
+    write_csv_table(spark.createDataFrame([("1", "one\ntwo")], "a string, b string"), f"{scratch}/broken.csv")
+    assert [has_line_breaks(spark, f"{scratch}/{name}.csv") for name in ("plain", "broken")] == [False, True]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        rows = read_csv_table(spark, f"{scratch}/plain.csv", ["b", "a"])
+        assert rows.rdd.getNumPartitions() > 1 and rows.distinct().count() == 5000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_csv_delivery_run_sets_malformed_records_apart(spark, small_dir, scratch):
+    """The delivery has reordered columns and, in one table, two made-up records of the wrong length."""
+    frames = read_source_tables(spark, small_dir)
+    for t in TABLES:
+        write_csv_table(frames[t].select(*reversed(frames[t].columns)).coalesce(1), f"{scratch}/csv/{t}.csv")
+    with open(f"{scratch}/csv/{BASIC}.csv/part-extra.csv", "w") as extra:
+        names = list(reversed(frames[BASIC].columns))
+        extra.write(",".join(names) + '\n"1","2"\n' + ",".join(['"7"'] * (len(names) + 1)) + "\n")
+    got = csv_delivery_reports(spark, f"{scratch}/csv", f"{scratch}/out")
+    malformed = {r.table_name: r.records for r in read_output(spark, f"{scratch}/out/delivered/malformed").collect()}
+    assert malformed == {t: 2 * (t == BASIC) for t in TABLES}
+    values = {(r.key_a, r.key_b): r.value for r in got.where("report = 'partner_outcome_report'").collect()}
+    assert {k: v for k, v in values.items() if v} == _counts(partner_outcome_counts(frames))
+    assert got.where("report = 'raw_column_means_profile'").count() == len(MEASURES)
+    assert spark.table("applicants_raw").count() == raw_rows(spark, small_dir).count()
+
+
 def test_hourly_loads_drop_only_late_rows(spark, scratch):
     hour = lambda day, h: dt.datetime(2026, 5, day, h, 30)
     batches = [[hour(1, 1), hour(1, 2)], [hour(2, 5), hour(2, 5)], [hour(1, 1), hour(2, 4), hour(2, 6)]]
