@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from applens.plans import audits, builds, history, models, profiles, reports
+from applens.plans import audits, builds, deliveries, history, keyed_tables, models, profiles, proposals, reports, scorecards, source_history
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (reports, profiles, audits, history, builds, models)
+_MODULES = (reports, profiles, audits, history, deliveries, proposals, scorecards, builds, keyed_tables, source_history, models)
 
 
 def catalogue() -> dict[str, Job]:
