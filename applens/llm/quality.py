@@ -117,21 +117,24 @@ def co_train(views: list[Rows], target: np.ndarray, rounds: int = 3, sure: float
     return [(m, *_calibrate(margins(_take(view, aside), m), target[aside])) for view, m in zip(views, models)]
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, unlabelled: int = 6000, most_chars: int = 50_000):
+def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, unlabelled: int = 6000):
     """Calibrated classifiers from at most about ``labelled`` + ``unlabelled`` documents, chosen by hash.
 
+    Documents of all lengths take part, whole. Ids are chosen first, so the texts stay where they are.
+
     ``labels`` holds doc_id, quality and, if known, toxic (0 or 1, or null).
     Returns the prior log-odds and both views' classifiers for each of
     ``TARGETS``, without those whose labels have a single class; None if none is left.
     """
     given = [F.max(name if name in labels.columns else F.lit(None)).cast("double").alias(name) for name in TARGETS]
     marks = labels.where("doc_id is not null").groupBy("doc_id").agg(*given).withColumn("labelled", F.coalesce(*TARGETS).isNotNull())
-    usable = docs.where(F.length("text").between(1, most_chars)).select("doc_id", "text", "source", "lang")
-    joined = usable.join(marks, "doc_id", "left")
+    usable = docs.where(F.length("text") > 0).select("doc_id", "text", "source", "lang")
+    joined = usable.select("doc_id").distinct().join(marks, "doc_id", "left")
     marked = F.coalesce("labelled", F.lit(False))
     with_label, without = joined.agg(F.count_if(marked), F.count_if(~marked)).first()
     share = F.when(marked, labelled / max(with_label, 1)).otherwise(unlabelled / max(without, 1))
-    sample = joined.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = joined.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = usable.join(F.broadcast(chosen), "doc_id")  # about labelled + unlabelled ids
 
     def view(frames):
         for frame in frames:
