@@ -1,6 +1,6 @@
 """Column expressions shared by every job: number parsing, key checks, UTC time buckets."""
 
-from applens.functions.keys import key_is_well_formed, key_is_short, key_is_spaced, key_is_zero
+from applens.functions.keys import key_is_well_formed, key_is_short, key_is_spaced, key_is_zero, plain_key
 from applens.functions.number import NUMBER_PATTERN, number
 from applens.functions.time import instant, utc_date, utc_hour, utc_month
 
@@ -11,6 +11,7 @@ __all__ = [
     "key_is_short",
     "key_is_spaced",
     "key_is_zero",
+    "plain_key",
     "instant",
     "utc_date",
     "utc_hour",

@@ -10,6 +10,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def plain_key(key: Column | str) -> Column:
+    """The key without white space around it and, if up to ten digits remain, with its lost leading zeros."""
+    text = F.regexp_replace(_col(key), r"(?U)^\s+|\s+\z", "")
+    return F.when(text.rlike(r"^[0-9]{1,10}\z"), F.lpad(text, 11, "0")).otherwise(text)
+
+
 def key_is_well_formed(key: Column | str) -> Column:
     """Exactly eleven ASCII digits."""
     return F.coalesce(_col(key).rlike(r"^[0-9]{11}\z"), F.lit(False))

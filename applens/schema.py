@@ -19,6 +19,9 @@ HOUSEHOLD = "applicant_household"
 REGIONAL = "applicant_regional"
 TABLES = (BASIC, INCOME, EMPLOYMENT, HOUSEHOLD, REGIONAL)
 
+# How credits ended; delivered beside the source tables, not joined into applicant rows.
+OUTCOMES = "applicant_outcome"
+
 LOAD_TS = {
     BASIC: "LOAD_TS_BASIC",
     INCOME: "LOAD_TS_INCOME",
