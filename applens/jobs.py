@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from applens.plans import audits, builds, deliveries, features, history, keyed_tables, models, profiles, proposals, reports, scorecards, source_history
+from applens.plans import audits, builds, deliveries, features, history, keyed_tables, models, outcomes, profiles, proposals, release, reports, scorecards, source_history
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (reports, profiles, audits, history, deliveries, proposals, scorecards, builds, keyed_tables, source_history, features, models)
+_MODULES = (reports, profiles, audits, history, deliveries, proposals, scorecards, builds, keyed_tables, source_history, features, models, outcomes, release)
 
 
 def catalogue() -> dict[str, Job]:
