@@ -5,7 +5,8 @@ visits its nearest lists; how many is set so that the sample's own neighbours
 are found. Within a list, vectors are rotated at random and compared in blocks
 of columns: the distance over the first columns estimates the whole, and a
 vector is abandoned as soon as a hypothesis test says it cannot be among the
-nearest any more. Survivors are scored on the original vectors.
+nearest any more. Survivors are scored on the original vectors. What the closest
+list yields bounds what a query still wants from the others.
 
 Largest inner product becomes smallest distance by one added column that brings
 all candidates to the same length.
@@ -53,24 +54,36 @@ def probes_needed(sample: np.ndarray, queries: np.ndarray, centres: np.ndarray,
     return int(np.quantile(np.take_along_axis(place, owner[near], 1), recall, method="higher")) + 1
 
 
-def scan(query: np.ndarray, rotated: np.ndarray, top: int, block: int = 16, doubt: float = 2.1) -> np.ndarray:
-    """Rows of ``rotated`` that may be among the ``top`` nearest to ``query`` (rotated alike).
+def scan(queries: np.ndarray, rotated: np.ndarray, limits: np.ndarray, top: int, block: int = 16, doubt: float = 2.1) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a row of ``rotated`` (both rotated alike) that may be among the ``top`` nearest.
 
-    ``doubt`` sets the test's significance: a true neighbour is abandoned with
-    a chance of the order of exp(-doubt**2).
+    ``limits`` holds the squared distance beyond which nothing is wanted, infinite
+    if unknown. ``doubt`` sets the test's significance: a true neighbour is
+    abandoned with a chance of the order of exp(-doubt**2). While many pairs are
+    left, one matrix product compares a block of columns for all of them.
     """
     width = rotated.shape[1]
-    left, partial, limit = np.arange(len(rotated)), np.zeros(len(rotated)), np.inf
+    rounding = 1e-12 * ((queries * queries).sum(1) + (rotated * rotated).sum(1).max())
+    partial, pairs = np.zeros((len(queries), len(rotated))), None
     for low in range(0, width, block):
         high = min(low + block, width)
-        partial = partial + ((rotated[left, low:high] - query[low:high]) ** 2).sum(1)
-        if len(left) > top:  # the nearest so far bound the distance of the nearest in the end
-            ahead = left[np.argpartition(partial, top - 1)[:top]]
-            limit = min(limit, ((rotated[ahead] - query) ** 2).sum(1).max())
+        asked, held = queries[:, low:high], rotated[:, low:high]
         slack = 1 + 1e-9 if high == width else (1 + doubt / np.sqrt(high)) ** 2 * high / width
-        near = partial <= limit * slack + 1e-12
-        left, partial = left[near], partial[near]
-    return left
+        if pairs is not None:
+            query, row = pairs
+            partial = partial + ((asked[query] - held[row]) ** 2).sum(1)
+            near = partial <= limits[query] * slack + rounding[query]
+            partial, pairs = partial[near], (query[near], row[near])
+            continue
+        partial += (asked * asked).sum(1)[:, None] + (held * held).sum(1) - 2 * asked @ held.T
+        if low == 0 and len(rotated) > top and np.isinf(limits).any():  # the nearest so far bound the distance of the nearest in the end
+            ahead = np.argpartition(partial, top - 1, 1)[:, :top]
+            limits = np.minimum(limits, [((rotated[rows] - query) ** 2).sum(1).max() for query, rows in zip(queries, ahead)])
+        near = partial <= (limits * slack + rounding)[:, None]
+        if high == width or near.mean() < 0.05:
+            pairs = np.nonzero(near)
+            partial = partial[pairs]
+    return pairs
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, list_size: int = 2048, sample_size: int = 16_384, recall: float = 0.97) -> DataFrame:
@@ -124,33 +137,55 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, list_size: in
     parts = 8 * list_size
     indexed = points.mapInPandas(place(None), placed).select("vec_id", "embedding", F.col("list")[0].alias("list"))
     sizes = indexed.groupBy("list").agg(F.ceil(F.count("*") / parts).cast("int").alias("parts"))
-    stored = indexed.join(F.broadcast(sizes), "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-    visiting = (
-        asked.mapInPandas(place(probes), placed).select("vec_id", "embedding", F.explode("list").alias("list"))
-        .join(F.broadcast(sizes), "list").select("vec_id", "embedding", "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    stored = stage(
+        indexed.join(F.broadcast(sizes), "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")), "lists"
     )
+    held_parts = stored.select("list", "part").distinct()
+    visiting = stage(asked.mapInPandas(place(probes), placed), "queries").withColumnRenamed("vec_id", "query_id")
 
     def search(own: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        results = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if not len(own) or not len(held):
-            return empty
-        held = held.sort_values("vec_id")
+            return results[0]
         data, ids = np.array(held["embedding"].tolist()), held["vec_id"].to_numpy()
         turn = rotation(data.shape[1] + 1)
         rotated = lengthened(data, longest) @ turn
-        asked_data = np.array(own["embedding"].tolist())
-        turned = np.column_stack([asked_data, np.zeros(len(own))]) @ turn
-        found = []
-        for query, whole, spun in zip(own["vec_id"], asked_data, turned):
-            rows = scan(spun, rotated, top + 1)
-            rows = rows[ids[rows] != query]
-            score = (data[rows] * whole).sum(1)
-            best = np.lexsort((ids[rows], -score))[: 2 * top]
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[rows[best]], "score": score[best]}))
-        return pd.concat([f for f in found if len(f)] or [empty])
-
-    keys = ["list", "part"]
-    pairs = visiting.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+        step = max(1, 4_000_000 // len(held))
+        for start in range(0, len(own), step):
+            some = own.iloc[start : start + step]
+            whole, names, bound = np.array(some["embedding"].tolist()), some["query_id"].to_numpy(), some["bound"].to_numpy(float)
+            limits = longest**2 + (whole * whole).sum(1) - 2 * bound
+            query, row = scan(np.column_stack([whole, np.zeros(len(some))]) @ turn, rotated, limits, top + 1)
+            score = (data[row] * whole[query]).sum(1)
+            wanted = (ids[row] != names[query]) & (score >= bound[query])
+            query, row, score = query[wanted], row[wanted], score[wanted]
+            order = np.lexsort((ids[row], -score, query))
+            query, row, score = query[order], row[order], score[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < top
+            results.append(pd.DataFrame({"query_id": names[query[best]], "vec_id": ids[row[best]], "score": score[best]}))
+        return pd.concat(results[1:])
+
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = pairs.distinct().withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= top)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= top)
+
+    found = None
+    for first, last in ((0, 1), (1, 5), (5, probes)):  # the lists closest to a query come first and spare it most of the others
+        if first >= probes:
+            break
+        if found is None:
+            bounded = visiting.withColumn("bound", F.lit(float("-inf")))
+        else:
+            worst = found.where(F.col("rank") == top).select("query_id", F.col("score").alias("bound"))
+            bounded = visiting.join(worst, "query_id", "left").fillna(float("-inf"), "bound")
+        visits = bounded.select("query_id", "embedding", "bound", F.explode(F.slice("list", first + 1, last - first)).alias("list"))
+        # Lists that very many queries visit are searched in several tasks.
+        shares = stage(visits.groupBy("list").agg(F.ceil(F.count("*") / parts).cast("int").alias("shares")).join(held_parts, "list"), "shares")
+        asking = visits.join(F.broadcast(shares), "list").withColumn("share", F.pmod(F.xxhash64("query_id"), F.col("shares")).cast("int"))
+        copies = stored.join(F.broadcast(shares.select("list", "part", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))), ["list", "part"])
+        keys = ["list", "part", "share"]
+        pairs = asking.drop("shares").groupBy(*keys).cogroup(copies.drop("parts").groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+        known = pairs if found is None else found.drop("rank").unionByName(pairs)
+        found = stage(best_of(known), "nearest")
+    return found.select("query_id", "rank", "vec_id", "score")

@@ -92,9 +92,13 @@ def test_small_world_finds_neighbours():
 def test_dimension_scan_keeps_the_nearest():
     draw = np.random.default_rng(3)
     data = draw.standard_normal((3000, 64))
-    kept = [set(scan(q, data, 10)) >= set(np.argsort(((data - q) ** 2).sum(1))[:10]) for q in draw.standard_normal((30, 64))]
+    def near(query, limit=np.inf):
+        return set(scan(query[None], data, np.array([limit]), 10)[1])
+
+    kept = [near(q) >= set(np.argsort(((data - q) ** 2).sum(1))[:10]) for q in draw.standard_normal((30, 64))]
     assert np.mean(kept) > 0.9
-    assert len(scan(data[0], data, 10)) < 300
+    assert len(near(data[0])) < 300
+    assert near(data[0], 1e-9) == {0}
 
 
 def test_tagger_learns_from_labelled_spans():
