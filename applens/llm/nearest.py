@@ -65,6 +65,7 @@ def scan(queries: np.ndarray, rotated: np.ndarray, limits: np.ndarray, top: int,
     width = rotated.shape[1]
     rounding = 1e-12 * ((queries * queries).sum(1) + (rotated * rotated).sum(1).max())
     partial, pairs = np.zeros((len(queries), len(rotated))), None
+    unbounded = len(rotated) > top and np.isinf(limits).any()
     for low in range(0, width, block):
         high = min(low + block, width)
         asked, held = queries[:, low:high], rotated[:, low:high]
@@ -76,7 +77,7 @@ def scan(queries: np.ndarray, rotated: np.ndarray, limits: np.ndarray, top: int,
             partial, pairs = partial[near], (query[near], row[near])
             continue
         partial += (asked * asked).sum(1)[:, None] + (held * held).sum(1) - 2 * asked @ held.T
-        if low == 0 and len(rotated) > top and np.isinf(limits).any():  # the nearest so far bound the distance of the nearest in the end
+        if unbounded:  # the nearest so far bound the distance of the nearest in the end
             ahead = np.argpartition(partial, top - 1, 1)[:, :top]
             limits = np.minimum(limits, [((rotated[rows] - query) ** 2).sum(1).max() for query, rows in zip(queries, ahead)])
         near = partial <= (limits * slack + rounding)[:, None]

@@ -92,6 +92,7 @@ def test_small_world_finds_neighbours():
 def test_dimension_scan_keeps_the_nearest():
     draw = np.random.default_rng(3)
     data = draw.standard_normal((3000, 64))
+
     def near(query, limit=np.inf):
         return set(scan(query[None], data, np.array([limit]), 10)[1])
 
