@@ -1,12 +1,11 @@
 """Join of near-equal texts by the Jaccard similarity of their word shingles.
 
 1. Texts with the same shingle set collapse to one set.
-2. Sets are dealt to neighbourhoods. Shingles are ordered from rare to frequent;
-   two linked sets have one in common among the first few of each, as many as
-   a link allows to differ and one more. Sets of like size that meet in such a
-   shingle are neighbours. The order only decides how small neighbourhoods are: every linked
-   pair meets whatever it is, so frequencies are counted in hashed slots, whose
-   number does not grow with the input.
+2. Sets are dealt to neighbourhoods. Each set is cut into cells by shingle key,
+   one more than linked sets can differ in, so two linked sets agree on a whole
+   cell (:func:`marks_of`). Sets that do, and those they reach so, are neighbours.
+   Other texts hardly ever agree on a cell, however many there are, so
+   neighbourhoods hold near copies and do not grow into each other.
 3. In a neighbourhood, a T-occurrence search over inverted lists finds the
    links (:func:`divide_skip`). Large neighbourhoods are cut into blocks, and
    every two blocks are searched together.
@@ -18,10 +17,6 @@ one false match among sets is about 3 %.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,10 +24,6 @@ from pyspark.sql import functions as F
 
 from applens.llm.common import components, mix, parallelism, small_side, split_words, stage, text_batches, word_keys
 
-#: Shingle frequencies are counted in 2 ** SLOT_BITS slots, which tasks hand on in SLICES parts.
-SLOT_BITS = 22
-SLICES = 64
-
 
 def shingle_sets(texts, words: int) -> list[np.ndarray]:
     """Sorted distinct shingle keys of each text; a shorter text is one shingle, an empty one has none."""
@@ -53,14 +44,51 @@ def shingle_sets(texts, words: int) -> list[np.ndarray]:
     return sets
 
 
-def slots_of(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def most_different(size, percent: int):
+    """By how many shingles in all a set of ``size`` and another one linked to it can differ."""
+    return (size + size * 100 // percent) * (100 - percent) // (100 + percent)
+
 
+def _equal_cells(flat: np.ndarray, owner: np.ndarray, bits: np.ndarray, wanted: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Marks and owners of the first ``wanted`` cells with ``least`` shingles or more, of 2 ** ``bits`` cells for each owner."""
+    cell = (flat >> np.uint64(1)) >> (63 - bits[owner]).astype(np.uint64)
+    begin = np.flatnonzero(np.append(True, (cell[1:] != cell[:-1]) | (owner[1:] != owner[:-1])))
+    full = np.diff(np.append(begin, len(flat))) >= least
+    marks, own = mix(np.add.reduceat(flat, begin))[full], owner[begin][full]
+    first = np.searchsorted(own, own)
+    kept = np.arange(len(own)) - first < wanted[own]
+    return marks[kept], own[kept]
 
-def rarest(keys: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles of a set, from rare to frequent: sets linked at ``percent`` have one of them in common."""
-    count = len(keys) - -(-len(keys) * percent // 100) + 1
-    return keys[np.argsort(frequency[slots_of(keys)], kind="stable")[:count]]
+
+def marks_of(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Marks of sorted sets, and the place of each mark's set: sets linked at ``percent`` have a mark in common.
+
+    Shingles are dealt to cells by their keys, and a mark stands for all that a set
+    has in one cell. Every shingle in which two sets differ spoils one cell, so of
+    one cell more than they can differ in, some are equal. Only cells with several
+    shingles count, which texts that are not near equal hardly ever share. A set
+    with too few such cells is also marked by single shingles. The number of cells
+    doubles with the size; sets that may link to larger ones with more cells use both.
+    """
+    sizes = np.array([len(s) for s in sets], np.int64)
+    differ = most_different(sizes, percent)
+    places = np.flatnonzero(differ > 0)
+    if not len(places):
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    room = 0.38 * percent / (100 - percent)
+    own_bits, upper_bits = (np.log2(np.maximum(n / room, 1)).astype(np.int64) for n in (sizes, sizes * 100 // percent))
+    found = []
+    for bits, chosen in ((own_bits, places), (upper_bits, places[own_bits[places] < upper_bits[places]])):
+        if not len(chosen):
+            continue
+        flat, owner = np.concatenate([sets[i] for i in chosen]), np.repeat(chosen, sizes[chosen])
+        marks, own = _equal_cells(flat, owner, bits, differ + 1, max(1, round(room)))
+        few = np.bincount(own, minlength=len(sets)) <= differ
+        single = few[owner]
+        found.append((marks, own))
+        if single.any():
+            found.append(_equal_cells(flat[single], owner[single], np.full(len(sets), 63), differ + 1, 1))
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def _set_key(keys: np.ndarray) -> int:
@@ -116,36 +144,22 @@ def divide_skip(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
-def _neighbours(frames, percent: int):
-    """Link sets of like size under one mark to the first of them, in rows sorted by mark and size.
+def _neighbours(frames):
+    """Link the sets under each mark to the smallest of them, in rows sorted by mark and set.
 
-    Linked sets differ in size by no more than ``percent`` allows, and so do all
-    sets between them: a wider gap ends a run. A frequent mark may go on in the
-    next partition; the first and last row of each frame are therefore also
-    linked to the mark itself.
+    Near copies share many marks and so mostly the same smallest set, which leaves few different links.
     """
+    last_mark = last_key = None
     for frame in frames:
         if len(frame):
-            mark, key, size = (frame[c].to_numpy() for c in ("mark", "set_key", "n"))
-            again = np.append(False, (mark[1:] == mark[:-1]) & (100 * size[:-1] >= percent * size[1:]))
-            first = np.maximum.accumulate(np.where(again, 0, np.arange(len(mark))))
-            yield pd.DataFrame({"a": np.append(key[first[again]], mark[[0, -1]]), "b": np.append(key[again], key[[0, -1]])})
-
-
-def _total(slices: DataFrame) -> np.ndarray:
-    """Sum of the slot counts of all tasks; every slice is added up where its parts meet."""
-    def add(frames):
-        totals = {}
-        for frame in frames:
-            for number, packed in zip(frame["slice"], frame["counts"]):
-                counts = np.frombuffer(zlib.decompress(packed), np.int32)
-                totals[number] = totals.get(number, 0) + counts.astype(np.int64)
-        yield pd.DataFrame({"slice": list(totals), "counts": [t.tobytes() for t in totals.values()]})
-
-    total = np.zeros((SLICES, (1 << SLOT_BITS) // SLICES), np.int64)
-    for number, counts in slices.repartition(SLICES, "slice").mapInPandas(add, "slice int, counts binary").collect():
-        total[number] = np.frombuffer(counts, np.int64)
-    return total.ravel()
+            mark, key = frame["mark"].to_numpy(), frame["set_key"].to_numpy()
+            new = np.append(True, mark[1:] != mark[:-1])
+            first = key[np.maximum.accumulate(np.where(new, np.arange(len(mark)), 0))]
+            if mark[0] == last_mark:
+                first[mark == last_mark] = last_key
+            last_mark, last_key = mark[-1], first[-1]
+            linked = first != key
+            yield pd.DataFrame({"a": first[linked], "b": key[linked]})
 
 
 def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_shingles: int = 1_500_000) -> DataFrame:
@@ -156,69 +170,57 @@ def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_sh
     nor do rows without a doc_id. Repeated rows are returned each.
     """
     def digest(frames):
-        frequency = np.zeros(1 << SLOT_BITS, np.int32)
         for part in text_batches(frames):
             sets = shingle_sets(part["text"], words)
-            slots, count = np.unique(slots_of(np.concatenate(sets)), return_counts=True)
-            frequency[slots] += count.astype(np.int32)
-            yield pd.DataFrame({
-                "doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets], "set_key": [_set_key(s) for s in sets], "slice": None, "counts": None,
-            })
-        for number, counts in enumerate(frequency.reshape(SLICES, -1)):
-            if counts.any():
-                yield pd.DataFrame({"doc_id": [None], "n_shingles": [None], "set_key": [None], "slice": [number], "counts": [zlib.compress(counts, 1)]})
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets], "set_key": [_set_key(s) for s in sets]})
+
+    def mark(frames):
+        for part in text_batches(frames):
+            sets = {_set_key(s): s for s in shingle_sets(part["text"], words)}
+            marks, place = marks_of(list(sets.values()), percent)
+            yield pd.DataFrame({"mark": marks.view(np.int64), "set_key": np.array(list(sets), np.int64)[place]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counted = stage(texts.mapInPandas(digest, "doc_id long, n_shingles long, set_key long, slice int, counts binary"), "sets")
-    sets = counted.where("slice is null").select("doc_id", "n_shingles", "set_key")
-    frequency = docs.sparkSession.sparkContext.broadcast(_total(counted.where("slice is not null").select("slice", "counts")))
+    sets = stage(texts.mapInPandas(digest, "doc_id long, n_shingles long, set_key long"), "sets")
     usable = sets.where("doc_id is not null and n_shingles > 0")
-    distinct = stage(usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "distinct")
-
-    def reread(frames) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
-        """Rows whose text has the set that their set_key names, and those sets."""
-        for part in text_batches(frames):
-            found = shingle_sets(part["text"], words)
-            right = np.array([_set_key(s) for s in found]) == part["set_key"].to_numpy()
-            yield part.drop(columns="text")[right], [s for s, ok in zip(found, right) if ok]
+    marked = texts.where("doc_id is not null").select("text").mapInPandas(mark, "mark long, set_key long")
+    spread = marked.repartition(parallelism(docs.sparkSession), "mark").sortWithinPartitions("mark", "set_key")
+    near = small_side(components(spread.mapInPandas(_neighbours, "a long, b long")))
 
-    def mark(frames):
-        for part, found in reread(frames):
-            first = [rarest(s, frequency.value, percent) for s in found]
-            if first:
-                each = [len(f) for f in first]
-                yield pd.DataFrame({"mark": np.concatenate(first).view(np.int64), **{c: np.repeat(part[c].to_numpy(), each) for c in ("n", "set_key")}})
-
-    marked = texts.join(small_side(distinct), "doc_id").select("text", "set_key", "n").mapInPandas(mark, "mark long, n long, set_key long")
-    marked = stage(marked, "marks")
-    spread = marked.repartitionByRange(parallelism(docs.sparkSession), "mark", "n", "set_key").sortWithinPartitions("mark", "n", "set_key")
-    near = components(spread.mapInPandas(partial(_neighbours, percent=percent), "a long, b long"))
-
-    near = small_side(near)
-    members = distinct.select("set_key", "doc_id", "n").join(near, distinct.set_key == near.node).select("set_key", "doc_id", "n", F.col("root").alias("area"))
+    members = usable.join(near, usable.set_key == near.node).groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("root").alias("area")
+    )
     members = stage(members, "members")
     blocks = members.groupBy("area").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
     placed = members.join(blocks, "area").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+    # Small areas are searched one after the other in tasks that hold about half a block of them.
+    packs = max(parallelism(docs.sparkSession), 2 * (members.agg(F.sum("n")).first()[0] or 0) // block_shingles)
+    pack = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("area"), F.lit(packs))).otherwise(F.col("area"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = placed.withColumn("other", other).where("blocks = 1 or other <> block").select(
-        "doc_id", "set_key", "area", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
+        "doc_id", "set_key", "area", pack.alias("pack"), F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
     )
 
     def shingle(frames):
-        for part, found in reread(frames):
-            yield part.assign(shingles=[s.view(np.int64) for s in found])
+        for part in text_batches(frames):
+            found = shingle_sets(part["text"], words)
+            right = np.array([_set_key(s) for s in found]) == part["set_key"].to_numpy()
+            yield part.drop(columns="text").assign(shingles=[s.view(np.int64) for s in found])[right]
 
     placed = stage(placed, "blocks")
-    shingled = texts.join(small_side(placed), "doc_id").select("text", "set_key", "area", "one", "two").mapInPandas(
-        shingle, "set_key long, area long, one int, two int, shingles array<long>"
+    shingled = texts.join(small_side(placed), "doc_id").select("text", "set_key", "area", "pack", "one", "two").mapInPandas(
+        shingle, "set_key long, area long, pack long, one int, two int, shingles array<long>"
     )
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
         part = part.drop_duplicates("set_key")
-        keys = part["set_key"].to_numpy()
-        return pd.DataFrame({"a": keys, "b": keys[divide_skip([np.asarray(s).view(np.uint64) for s in part["shingles"]], percent)]})
+        keys, sets = part["set_key"].to_numpy(), part["shingles"].to_numpy()
+        first = keys.copy()
+        for places in part.groupby("area").indices.values():
+            first[places] = keys[places][divide_skip([np.asarray(s).view(np.uint64) for s in sets[places]], percent)]
+        return pd.DataFrame({"a": keys, "b": first})
 
-    links = shingled.groupBy("area", "one", "two").applyInPandas(search, "a long, b long")
+    links = shingled.groupBy("pack", "one", "two").applyInPandas(search, "a long, b long")
     joined = components(links)
     classed = sets.join(joined, sets.set_key == joined.node, "left").withColumn("class", F.coalesce("root", "set_key"))
     linked = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)

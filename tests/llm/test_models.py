@@ -14,7 +14,7 @@ from applens.llm.byte_model import ContextTree, distinct_grams, grams, positions
 from applens.llm.lm_score import read_along
 from applens.llm.mixing import source_targets
 from applens.llm.nearest import scan
-from applens.llm.ngram_join import divide_skip
+from applens.llm.ngram_join import divide_skip, marks_of, most_different, shingle_sets
 from applens.llm.personal_data import pattern_spans
 from applens.llm.sequence_tagger import Tagger
 from applens.llm.small_world import SmallWorld
@@ -126,3 +126,32 @@ def test_targets_share_out_the_excess():
     assert targets["a"] == 20 and sum(targets.values()) == pytest.approx(3015)
     assert targets["b"] == pytest.approx(2 * targets[None])
     assert source_targets([], (1,), 1.5, 2.0) == {}
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_mark(percent):
+    """Random shingle keys: sets that differ as much as a link allows."""
+    draw = np.random.default_rng(percent)
+    linked = 0
+    for size in draw.integers(2, 300, 1500):
+        one = np.unique(draw.integers(0, 2**64, size, np.uint64))
+        spare = int(most_different(len(one), percent))
+        gone = int(draw.integers(0, spare + 1))
+        other = np.unique(np.append(draw.permutation(one)[gone:], draw.integers(0, 2**64, spare - gone, np.uint64)))
+        both = len(np.intersect1d(one, other))
+        if both < len(one) + len(other) - both and 100 * both >= percent * (len(one) + len(other) - both):
+            linked += 1
+            marks, place = marks_of([one, other], percent)
+            assert len(np.intersect1d(marks[place == 0], marks[place == 1]))
+    assert linked > 100
+
+
+def test_texts_with_common_phrases_are_no_neighbours():
+    """Made-up texts over 40 words, so that each shares some of its phrases with many others."""
+    draw = np.random.default_rng(5)
+    sets = shingle_sets([" ".join(f"w{n}" for n in draw.integers(0, 40, 250)) for _ in range(600)], 3)
+    assert np.mean([len(np.intersect1d(sets[0], s)) > 0 for s in sets]) > 0.5
+    marks, place = marks_of(sets, 90)
+    order = np.argsort(marks, kind="stable")
+    again = marks[order][1:] == marks[order][:-1]
+    assert len(np.unique(place[order][1:][again])) < 30
