@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from applens.operators import cells
 from applens.operators.cells import into_cells, nearest_points
 from applens.plans.release import RECOGNISED_BY, anonymous_groups
 
@@ -36,6 +37,20 @@ def test_nearest_points(spark, count, equal, past):
         assert [d for d, _ in pairs] == pytest.approx(list(want))
 
 
+def test_further_cells_return_only_nearer_points(spark, monkeypatch):
+    """Made-up points in a plane: most of those in a neighbouring cell are further than the ten found first."""
+    written = []
+    write = cells.written_once
+    monkeypatch.setattr(cells, "written_once", lambda df, job: written.append((job, write(df, job))) or written[-1][1])
+    draw = np.random.default_rng(4)
+    queries = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(draw.random((400, 2)))], "id int, x double, y double")
+    points = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(draw.random((600, 2)))], "past int, x double, y double")
+    assert nearest_points(queries, points, ["x", "y"], top=10, most=50).count() == 4000
+    asked = [df.count() for job, df in written if job == "neighbour_queries"][-1]
+    found = [df.count() for job, df in written if job == "neighbour_pairs"][-1]
+    assert 0 < found < 7 * asked
+
+
 def test_cells_are_small_and_apart(spark):
     points = spark.createDataFrame([tuple(map(float, p)) for p in _points(3, 1000, 0)], "x double, y double, z double")
     cells = into_cells(points, ["x", "y", "z"], most=60, least=20).toPandas()
