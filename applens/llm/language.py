@@ -87,7 +87,7 @@ def predict(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def guess(texts: pd.Series) -> pd.DataFrame:
-        pieces = text_batches([texts.to_frame("text")], most_chars=1_000_000)  # each character takes some 100 bytes
+        pieces = text_batches([texts.to_frame("text")], most_chars=300_000)  # each character takes some 100 bytes
         logs = [code_lengths(part["text"], shared.value) for part in pieces]
         logs = np.concatenate(logs) if logs else np.empty((0, len(names)))
         share = 1 / np.power(10.0, logs - logs.max(1, keepdims=True)).sum(1)
