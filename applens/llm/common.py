@@ -80,7 +80,7 @@ def _forest(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes[label[inner]], "b": nodes[inner]})
 
 
-def _forests(frames, most_edges: int = 500_000):
+def forests(frames, most_edges: int = 500_000):
     """Replace edges, some at a time, by as few that connect the same nodes."""
     held, size = [], 0
     for frame in frames:
@@ -93,14 +93,25 @@ def _forests(frames, most_edges: int = 500_000):
         yield _forest(*(np.concatenate([f[c].to_numpy() for f in held]) for c in "ab"))
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of ``edges`` (a, b: long): one row (node, root) per node, root the smallest node.
+def components(edges: DataFrame, task_edges: int = 500_000) -> DataFrame:
+    """Connected components of ``edges`` (a, b: long), a written table: one row (node, root) per node, root the smallest node.
 
-    Tasks first thin out the edges they hold. Every step then gives each node the smallest label around it and then follows
-    that label once more, so paths shorten quickly. Only counts reach the driver.
+    Tasks thin out ``task_edges`` edges each, again and again while that leaves
+    far fewer. What one task can hold is then finished. Otherwise every step gives
+    each node the smallest label around it and then follows that label once more,
+    so paths shorten quickly. Only counts reach the driver.
     """
-    thin = edges.select("a", "b").where("a <> b").mapInPandas(_forests, "a long, b long").distinct()
-    thin = stage(thin.mapInPandas(_forests, "a long, b long"), "edges")
+    thin = edges.select("a", "b").where("a <> b")
+    left = thin.count()
+    while True:
+        tasks = max(1, -(-left // task_edges))
+        thin = stage(thin.coalesce(tasks).mapInPandas(lambda frames: forests(frames, 2 * task_edges), "a long, b long"), "edges")
+        if tasks == 1:
+            roots = thin.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
+            return thin.select(F.col("b").alias("node"), F.col("a").alias("root")).union(roots)
+        before, left = left, thin.count()
+        if left > before / 2:
+            break
     both = thin.union(thin.select("b", "a"))
     labels = stage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
                    .select("node", F.least("node", "m").alias("root")), "labels")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applens.llm.common import components, mix, parallelism, small_side, split_words, stage, text_batches, word_keys
+from applens.llm.common import components, forests, mix, parallelism, small_side, split_words, stage, text_batches, word_keys
 
 
 def shingle_sets(texts, words: int) -> list[np.ndarray]:
@@ -185,7 +185,8 @@ def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_sh
     usable = sets.where("doc_id is not null and n_shingles > 0")
     marked = texts.where("doc_id is not null").select("text").mapInPandas(mark, "mark long, set_key long")
     spread = marked.repartition(parallelism(docs.sparkSession), "mark").sortWithinPartitions("mark", "set_key")
-    near = small_side(components(spread.mapInPandas(_neighbours, "a long, b long")))
+    near = spread.mapInPandas(lambda frames: forests(_neighbours(frames)), "a long, b long")
+    near = small_side(components(stage(near, "neighbours")))
 
     members = usable.join(near, usable.set_key == near.node).groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("root").alias("area")
@@ -221,7 +222,7 @@ def join_near_equal(docs: DataFrame, words: int = 3, percent: int = 90, block_sh
         return pd.DataFrame({"a": keys, "b": first})
 
     links = shingled.groupBy("pack", "one", "two").applyInPandas(search, "a long, b long")
-    joined = components(links)
+    joined = components(stage(links, "links"))
     classed = sets.join(joined, sets.set_key == joined.node, "left").withColumn("class", F.coalesce("root", "set_key"))
     linked = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     first = classed.where(linked).groupBy("class").agg(F.min("doc_id").alias("first"))

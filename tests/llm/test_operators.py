@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from applens.llm import bpe, language, lm_score, mixing, near_vectors, nearest, ngram_join, personal_data, quality, repeated_text
+from applens.llm import bpe, common, language, lm_score, mixing, near_vectors, nearest, ngram_join, personal_data, quality, repeated_text
 
 DOCS = "doc_id long, text string, lang string, source string"
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -232,3 +232,24 @@ def test_empty_tables(docs, spark):
         near_vectors.link_near_vectors(vectors), nearest.nearest(vectors, vectors),
     ):
         assert empty.count() == 0
+
+
+@pytest.mark.parametrize("task_edges", [60, 500_000])
+def test_components_of_near_copies_come_from_few_edges(spark, monkeypatch, task_edges):
+    """A large group whose members are linked in many ways, and a long path, by one task or by many."""
+    rows_written = []
+    stage = common.stage
+
+    def counted(df, name):
+        written = stage(df, name)
+        rows_written.append(written.count())
+        return written
+
+    monkeypatch.setattr(common, "stage", counted)
+    group = [(a, b) for b in range(1, 200) for a in range(max(0, b - 8), b)]
+    path = [(1000 + i, 1001 + i) for i in range(50)]
+    edges = stage(spark.createDataFrame(group + path, "a long, b long").repartition(30), "test-edges")
+    found = {r.node: r.root for r in common.components(edges, task_edges).collect()}
+    assert found == {n: 0 for n in range(200)} | {n: 1000 for n in range(1000, 1051)}
+    if task_edges > len(group):
+        assert rows_written == [199 + 50]
