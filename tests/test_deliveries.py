@@ -130,3 +130,10 @@ def test_source_profiles_merge_monthly_summaries(spark, small_dir, scratch):
             if values:
                 assert v in values
                 assert sum(x <= v for x in values) >= (q - 0.01) * len(values) and sum(x < v for x in values) <= (q + 0.01) * len(values)
+
+
+def test_several_tasks_share_each_part(spark, small_dir, scratch):
+    merge_delivery(packed_records(read_source_tables(spark, small_dir)), f"{scratch}/shared", parts=2)
+    (version,) = finished_versions(spark, f"{scratch}/shared")
+    for part in ("part=0", "part=1"):
+        assert sum(name.endswith(".parquet") for name in os.listdir(f"{version}/{part}")) > 1
