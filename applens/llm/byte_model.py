@@ -31,11 +31,12 @@ def grams(data: np.ndarray, position: np.ndarray, order: int) -> np.ndarray:
 
     Contexts never reach into the unit before: bytes there read as 0.
     """
-    wide = data.astype(np.int64)
-    keys = wide.copy()
-    for back in range(1, order + 1):
-        keys[back:] |= wide[:-back] << (8 * back)
-    return keys & ((np.int64(256) << 8 * np.minimum(position, order)) - 1)
+    padded = np.concatenate([np.zeros(7, np.uint8), data])
+    keys = np.ndarray(len(data), ">i8", padded, strides=(1,)).astype(np.int64)  # every byte with the seven before it
+    keys &= (1 << 8 * (order + 1)) - 1
+    early = np.flatnonzero(position < order)
+    keys[early] &= (np.int64(256) << 8 * position[early]) - 1
+    return keys
 
 
 def distinct_grams(data: np.ndarray, starts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:

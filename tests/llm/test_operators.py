@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from applens.llm import bpe, common, language, lm_score, mixing, near_vectors, nearest, ngram_join, personal_data, quality, repeated_text
+from applens.sources.output import shared_dir
 
 DOCS = "doc_id long, text string, lang string, source string"
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -95,6 +97,20 @@ def test_language_model_knows_the_order_of_words(spark):
     assert scored[50].score > scored[51].score + 10
 
 
+def test_language_model_writes_figures_packed(spark):
+    """Invented words: nearly every one brings byte contexts that no other text has."""
+    draw = np.random.default_rng(3).integers(0, 26**6, (300, 400))
+    texts = [" ".join(np.base_repr(n, 26) for n in text) for text in draw.tolist()]
+    before = _written(spark)
+    scored = lm_score.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("held_out", F.lit(False)))
+    assert scored.count() == 300
+    assert _written(spark) - before < 5 * sum(map(len, texts))
+
+
+def _written(spark) -> int:
+    return sum(f.stat().st_size for f in Path(shared_dir(spark), "applens", "stages").rglob("*.parquet"))
+
+
 def test_languages(docs):
     trees = language.train(docs)
     assert set(trees) == {"de", "en"}
