@@ -10,13 +10,14 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from applens.plans.deliveries import delivery_replay_run, merge_delivery, packed_records, stored_applicants
+from applens.plans.deliveries import SHARES, delivery_replay_run, merge_delivery, merged_rows, packed_records, stored_applicants
 from applens.plans.history import applicant_current_snapshot, applicant_latest_clean_rows, snapshot_as_of_of
 from applens.plans.keyed_tables import keyed_source_tables_build
 from applens.plans.source_history import source_profile_history
 from applens.operators.rules import DEFAULT_RULES
 from applens.schema import BASIC, CATEGORY, KEY, LOAD_TS, MEASURES, TABLE_TEXT_COLUMNS, TABLES
 from applens.sources.output import finished_versions
+from applens.sources.parts import bucketed_parts
 from applens.sources.tables import read_source_tables
 from tests.compare import same_rows
 
@@ -137,3 +138,12 @@ def test_several_tasks_share_each_part(spark, small_dir, scratch):
     (version,) = finished_versions(spark, f"{scratch}/shared")
     for part in ("part=0", "part=1"):
         assert sum(name.endswith(".parquet") for name in os.listdir(f"{version}/{part}")) > 1
+
+
+def test_merge_shuffles_only_the_delivery(spark, small_dir, scratch):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) // SHARES
+    records = packed_records(read_source_tables(spark, small_dir))
+    merge_delivery(records, scratch, parts)
+    with bucketed_parts(spark, scratch, "part", KEY, parts * SHARES) as stored:
+        plan = merged_rows(records, stored, parts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
