@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from applens.functions.number import number
+from applens.functions.number import PLAIN_PATTERN, number
 
 CASES = [
     ("1", 1.0),
@@ -19,6 +19,7 @@ CASES = [
     ("7 ", 7.0),
     (" 7", 7.0),
     ("\t12\n", 12.0),
+    ("12\u2028", 12.0),
     ("3000000000", 3e9),
     ("1,5", None),
     ("12,75", None),
@@ -56,3 +57,9 @@ def test_number_never_raises(spark, ansi):
         assert got == [None, None, 0.0]
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_plain_numbers_are_told_first(spark):
+    """Texts of digits alone must not pay for the search of a number among white space."""
+    plan = spark.createDataFrame([("12.5",)], "v string").select(number("v"))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find(PLAIN_PATTERN) < plan.find("regexp_extract")
